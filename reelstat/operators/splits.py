@@ -171,17 +171,24 @@ def stratified_holdout(
             last[r["__s"]] = (r["__h"], *[r[k] for k in keys])
 
     held = F.lit(False)
-    row_key = F.struct(F.col("__h"), *[F.col(k) for k in keys])
+    row_key = [F.col("__h"), *[F.col(k) for k in keys]]
     for s in quotas:
         if s not in edge:
             continue
         b, _ = edge[s]
-        limit = F.struct(*[F.lit(v) for v in last[s]])
-        in_s = (F.col("__b") < F.lit(b)) | ((F.col("__b") == F.lit(b)) & (row_key <= limit))
+        in_s = (F.col("__b") < F.lit(b)) | ((F.col("__b") == F.lit(b)) & lex_at_most(row_key, last[s]))
         held = F.when(F.col("__s") == s, in_s).otherwise(held)
     return tagged.withColumn("held", held).drop("__s", "__h", "__b")
 
 
+def lex_at_most(cols: list[Column], values) -> Column:
+    """(cols) <= (values) in lexicographic order."""
+    head, value = cols[0], F.lit(values[0])
+    if len(cols) == 1:
+        return head <= value
+    return (head < value) | ((head == value) & lex_at_most(cols[1:], values[1:]))
+
+
 def stratum_counts(df: DataFrame, label: str = "rating") -> DataFrame:
     """Rows and held rows per stratum of a ``stratified_holdout`` result."""
     breaks = quantile_breaks(df, label)
