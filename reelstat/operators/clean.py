@@ -15,13 +15,22 @@ def dedupe_ratings(ratings: DataFrame) -> DataFrame:
 
     Rows with an off-grid, null or NaN rating or a null ts are dropped.  Of
     the rest, the row with the greatest ts wins, then the higher rating, so
-    exact copies collapse.  The ``max`` of a struct is a plain hash
-    aggregate with a map-side partial step; a hot movie is no hot group here
-    because the group is the (user, movie) pair.
+    exact copies collapse.  The aggregate is a hash aggregate with a map-side
+    partial step; a hot movie is no hot group here because the group is the
+    (user, movie) pair.  Times must lie within +-5.7e17 s of the epoch (the
+    packing below multiplies them by 16).
     """
     valid = ratings.filter(valid_rating(F.col("rating")) & F.col("ts").isNotNull())
-    latest = valid.groupBy("user_id", "movie_id").agg(F.max(F.struct("ts", "rating")).alias("w"))
-    return latest.select("user_id", "movie_id", F.col("w.rating").alias("rating"), F.col("w.ts").alias("ts"))
+    # (ts, rating) ordered as one long: ts * 16 + 2 * rating, since 2 * rating is 1..10.
+    # A max over a long runs as a hash aggregate; a max over a struct would sort.
+    packed = F.col("ts") * 16 + (F.col("rating") * 2).cast("long")
+    latest = valid.groupBy("user_id", "movie_id").agg(F.max(packed).alias("w"))
+    return latest.select(
+        "user_id",
+        "movie_id",
+        (F.pmod(F.col("w"), F.lit(16)) / 2).alias("rating"),
+        F.shiftright(F.col("w"), 4).alias("ts"),
+    )
 
 
 def catalogue_ids(movies: DataFrame) -> DataFrame:

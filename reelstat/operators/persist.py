@@ -92,12 +92,15 @@ def lookup(
     """Join ``table`` (keyed by ``key``) onto ``frame``.
 
     With ``null_safe`` a null key matches a null key, so a null value is a
-    group of its own as it is in ``groupBy``.  The table is broadcast only
-    when its size is checked to fit.
+    group of its own as it is in ``groupBy``.  Given the exact row count of a
+    written table, the table is broadcast when that checked size fits.
+    Without a count the choice is left to adaptive execution, which
+    broadcasts only after measuring the table's shuffle output against
+    ``spark.sql.adaptive.autoBroadcastJoinThreshold``.
     """
     other = "__key"
     right = table.withColumnRenamed(key, other)
-    if fits_broadcast(table, rows):
+    if rows is not None and fits_broadcast(table, rows):
         right = F.broadcast(right)
     cond: Column = frame[key].eqNullSafe(right[other]) if null_safe else frame[key] == right[other]
     return frame.join(right, cond, how).drop(other)

@@ -68,7 +68,7 @@ def _tuned(spark, folder, triplets: DataFrame, label: str):
 
     def build():
         results, _ = factorization.tune(
-            triplets.select("user_id", "movie_id", "residual"), RANKS, REGS, store=job.store, parallelism=3
+            triplets.select("user_id", "movie_id", "residual"), RANKS, REGS, store=job.store, parallelism=4
         )
         return results
 
