@@ -232,7 +232,8 @@ def joint_effects(
     users.  The objective is strictly convex, so the iteration converges to
     the unique minimiser; it stops when no effect moves by more than ``tol``.
     Each half step is one aggregate and one join of the train rows with a
-    written effect table, so lineage never grows.
+    written effect table, so lineage never grows; the largest change of both
+    sides is one small aggregate per iteration.
     Returns (movie effects, user effects, iterations).
     """
     store = store or _identity_store
@@ -240,38 +241,31 @@ def joint_effects(
     if mu is None:
         mu = train.agg(F.avg("rating")).first()[0]
     base = store(train.select(a, b, (F.col("rating") - F.lit(mu)).alias("y")), "joint_base")
-    ub = base.select(b).distinct().withColumn("effect", F.lit(0.0))
-    ub = store(ub, "joint_b_0")
+    ub = store(base.select(b).distinct().withColumn("effect", F.lit(0.0)), "joint_b_0")
+    rows_b = ub.count()
+    rows_a = None
     ma = None
-    it = 0
-    for it in range(1, max_iter + 1):
-        rows_b = ub.count()
-        with_b = lookup(base, ub, b, "inner", rows_b, null_safe=False)
-        ma_new = with_b.groupBy(a).agg(
-            (F.sum(F.col("y") - F.col("effect")) / (F.count(F.lit(1)) + F.lit(lam))).alias("effect")
-        )
-        ma_new = store(ma_new, f"joint_a_{it}")
-        rows_a = ma_new.count()
-        with_a = lookup(base, ma_new, a, "inner", rows_a, null_safe=False)
-        ub_new = with_a.groupBy(b).agg(
+
+    def half_step(other, other_rows, other_key, own_key, old, name):
+        joined = lookup(base, other, other_key, "inner", other_rows, null_safe=False)
+        new = joined.groupBy(own_key).agg(
             (F.sum(F.col("y") - F.col("effect")) / (F.count(F.lit(1)) + F.lit(lam))).alias("effect")
         )
-        ub_new = store(ub_new, f"joint_b_{it}")
-        delta_b = (
-            lookup(ub_new, ub.withColumnRenamed("effect", "old"), b, "inner", rows_b, null_safe=False)
-            .agg(F.max(F.abs(F.col("effect") - F.col("old"))))
-            .first()[0]
-        )
-        delta_a = 0.0
-        if ma is not None:
-            delta_a = (
-                lookup(ma_new, ma.withColumnRenamed("effect", "old"), a, "inner", rows_a, null_safe=False)
-                .agg(F.max(F.abs(F.col("effect") - F.col("old"))))
-                .first()[0]
-            )
+        if old is not None:
+            new = new.join(old.select(own_key, F.col("effect").alias("old")), own_key, "left")
         else:
-            delta_a = float("inf")
-        ma, ub = ma_new, ub_new
-        if max(delta_a or 0.0, delta_b or 0.0) <= tol:
+            new = new.withColumn("old", F.lit(None).cast("double"))
+        return store(new, name)
+
+    it = 0
+    for it in range(1, max_iter + 1):
+        ma_new = half_step(ub, rows_b, b, a, ma, f"joint_a_{it}")
+        if rows_a is None:
+            rows_a = ma_new.count()
+        ub_new = half_step(ma_new, rows_a, a, b, ub, f"joint_b_{it}")
+        change = F.max(F.abs(F.col("effect") - F.col("old")))
+        moved = ma_new.agg(change.alias("d")).crossJoin(ub_new.agg(change.alias("e"))).first()
+        ma, ub = ma_new.drop("old"), ub_new.drop("old")
+        if it > 1 and max(moved["d"] or 0.0, moved["e"] or 0.0) <= tol:
             break
     return ma, ub, it
