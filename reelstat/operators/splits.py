@@ -15,6 +15,10 @@ from reelstat.operators.persist import lookup
 
 KEYS = ("user_id", "movie_id")
 
+# Shares and seeds of the two nested hold-out levels (validation, then test).
+NESTED_SHARES = (0.1, 0.2)
+NESTED_SEEDS = (1, 2)
+
 
 def md5_bucket(salt: str, keys=KEYS, modulus: int = 10000) -> Column:
     """First 8 hex digits of md5('<salt>:<key1>:<key2>') as unsigned, mod ``modulus``."""
@@ -71,6 +75,43 @@ def cold_start_rows(df: DataFrame, held_col: str = "held") -> DataFrame:
     return held.select("user_id", "movie_id", missing.alias("missing")).filter(F.col("missing").isNotNull())
 
 
+def cold_start_share(df: DataFrame, level: str, held_col: str = "held") -> DataFrame:
+    """How much of one hold-out the cold-start repair sends back to train.
+
+    One row: held rows and those returned, held users and those with no
+    row on the non-held side, held movies likewise, and the three shares.
+    The distinct counts are exact; each is one shuffle on its key of the
+    held rows only.
+    """
+    rest = df.filter(~F.col(held_col)).select(*KEYS)
+    flags = unseen_flags(df.filter(F.col(held_col)).select(*KEYS), rest)
+    back = F.col("user_unseen") | F.col("movie_unseen")
+    counts = flags.agg(
+        F.count(F.lit(1)).alias("held_rows"),
+        F.count_if(back).alias("returned_rows"),
+        F.count_distinct("user_id").alias("held_users"),
+        F.count_distinct(F.when(F.col("user_unseen"), F.col("user_id"))).alias("returned_users"),
+        F.count_distinct("movie_id").alias("held_movies"),
+        F.count_distinct(F.when(F.col("movie_unseen"), F.col("movie_id"))).alias("returned_movies"),
+    )
+
+    def share(part, whole):
+        return F.when(F.col(whole) > 0, F.col(part) / F.col(whole))
+
+    return counts.select(
+        F.lit(level).alias("level"),
+        "held_rows",
+        "returned_rows",
+        share("returned_rows", "held_rows").alias("row_share"),
+        "held_users",
+        "returned_users",
+        share("returned_users", "held_users").alias("user_share"),
+        "held_movies",
+        "returned_movies",
+        share("returned_movies", "held_movies").alias("movie_share"),
+    )
+
+
 def hash_split(df: DataFrame, salt: str = "1", cut: int = 2000) -> DataFrame:
     """``df`` with ``split`` 'train'/'test' by the md5 hold-out and cold-start repair."""
     return cold_start_repair(df.withColumn("held", hash_holdout(df, salt, cut)))
@@ -200,9 +241,9 @@ def stratum_counts(df: DataFrame, label: str = "rating") -> DataFrame:
 def nested_holdout(
     df: DataFrame,
     store=None,
-    p_validation: float | str = 0.1,
-    p_test: float | str = 0.2,
-    seeds: tuple[int, int] = (1, 2),
+    p_validation: float | str = NESTED_SHARES[0],
+    p_test: float | str = NESTED_SHARES[1],
+    seeds: tuple[int, int] = NESTED_SEEDS,
     label: str = "rating",
 ) -> DataFrame:
     """``df`` with ``split`` 'train', 'test' or 'validation'.

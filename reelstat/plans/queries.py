@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.operators import clean, distributions, enrich, evaluation, profile, splits
+from reelstat.operators import catalog, clean, distributions, enrich, evaluation, profile, splits
 from reelstat.operators.effects import rmse
 from reelstat.plans.context import job_for
 
@@ -50,6 +50,11 @@ def parse_movies(spark: SparkSession, folder: str) -> DataFrame:
     return job_for(spark, folder).movies()
 
 
+def movie_year_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue movies whose title gives no release year, with the trimmed title and why."""
+    return catalog.year_problems(job_for(spark, folder).raw_movies())
+
+
 def enrich_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """R joined to its movie with release year, nearest review week and hour (written once)."""
     return job_for(spark, folder).enriched().select(*enrich.ENRICHED_COLUMNS)
@@ -81,6 +86,24 @@ def stratified_split(spark: SparkSession, folder: str, p: float = 0.1, seed: int
     return splits.stratified_holdout(r, "rating", p, seed).select("user_id", "movie_id", "rating", "held")
 
 
+def cold_start_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hold-out level, the rows, users and movies the cold-start repair returned to train.
+
+    Levels: 'hash' (the md5 test hold-out), 'validation' (the first nested
+    level over all ratings) and 'test' (the second level over the development
+    rows).  The held flags are recomputed from the same seeded hashes, so they
+    are the ones the splits used.
+    """
+    job = job_for(spark, folder)
+    e = job.enriched().select(*splits.KEYS, "rating")
+    hashed = splits.cold_start_share(e.withColumn("held", splits.hash_holdout(e)), "hash")
+    (p1, p2), (s1, s2) = splits.NESTED_SHARES, splits.NESTED_SEEDS
+    level1 = splits.cold_start_share(splits.stratified_holdout(e, "rating", p1, s1), "validation")
+    dev = job.nested().filter(F.col("split") != "validation").select(*splits.KEYS, "rating")
+    level2 = splits.cold_start_share(splits.stratified_holdout(dev, "rating", p2, s2), "test")
+    return hashed.unionByName(level1).unionByName(level2)
+
+
 def nested_holdout_split(spark: SparkSession, folder: str) -> DataFrame:
     """Train / test / validation by two stratified, repaired hold-outs; checks both cold-start laws."""
     job = job_for(spark, folder)

@@ -452,11 +452,61 @@ SELECT movie_id, count(*) / (SELECT count(*) FROM ratings) AS approx_share
 FROM ratings GROUP BY movie_id HAVING count(*) / (SELECT count(*) FROM ratings) >= 0.01"""
 
 
+YEAR_TEXT_HEAD = f"split_part(regexp_extract(title, '{TITLE_RE}', 2), '-', 1)"
+MOVIE_YEAR_QUALITY = with_ctes(MOVIES_PARSED) + f"""
+SELECT movie_id, title, reason FROM (
+    SELECT movie_id, title,
+           CASE WHEN title IS NULL THEN 'no_title'
+                WHEN NOT regexp_matches(title, '{TITLE_RE}') THEN 'no_year'
+                WHEN trim({YEAR_TEXT_HEAD}) = '' THEN 'empty_year'
+                WHEN TRY_CAST(trim({YEAR_TEXT_HEAD}) AS INTEGER) IS NULL THEN 'bad_year'
+           END AS reason
+    FROM movies_best
+) WHERE reason IS NOT NULL"""
+
+LINE_FORMAT_DRIFT = f"""
+WITH trimmed AS (
+    SELECT drop_id, regexp_replace(line, '^{WS}+|{WS}+$', '', 'g') AS t FROM rating_lines
+),
+split_lines AS (
+    SELECT drop_id, t, string_split(t, '::') AS parts,
+           list_transform(string_split(t, '::'), lambda x: replace(lower(x), '_', '')) AS names
+    FROM trimmed
+),
+shaped AS (
+    SELECT drop_id,
+           CASE WHEN t IS NULL OR t = '' THEN 'empty'
+                WHEN NOT regexp_matches(t, '[0-9]') AND len(parts) = 4
+                     AND names[1] IN ('userid', 'user') AND names[2] IN ('movieid', 'movie', 'itemid')
+                     AND names[3] IN ('rating') AND names[4] IN ('timestamp', 'ts', 'time') THEN 'header'
+                WHEN NOT regexp_matches(t, '[0-9]') THEN 'reordered_header'
+                WHEN NOT contains(t, '::') AND contains(t, chr(9)) THEN 'tab_separated'
+                WHEN NOT contains(t, '::') THEN 'other_separator'
+                WHEN len(parts) <> 4 THEN 'field_count'
+                WHEN contains(parts[3], ',') THEN 'decimal_comma'
+                ELSE 'standard'
+           END AS shape
+    FROM split_lines
+)
+SELECT drop_id, count(*) AS n_lines,
+       count_if(shape = 'standard') AS n_standard,
+       count_if(shape = 'empty') AS n_empty,
+       count_if(shape = 'header') AS n_header,
+       count_if(shape = 'reordered_header') AS n_reordered_header,
+       count_if(shape = 'tab_separated') AS n_tab_separated,
+       count_if(shape = 'other_separator') AS n_other_separator,
+       count_if(shape = 'decimal_comma') AS n_decimal_comma,
+       count_if(shape = 'field_count') AS n_field_count,
+       1 - count_if(shape = 'standard') / count(*) AS off_format_share
+FROM shaped GROUP BY drop_id"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to reference SQL."""
     return {
         "dedupe_ratings": DEDUPE_RATINGS,
         "parse_movies": PARSE_MOVIES,
+        "movie_year_quality": MOVIE_YEAR_QUALITY,
         "enrich_ratings": ENRICH_RATINGS,
         "explode_tags": EXPLODE_TAGS,
         "hash_split": HASH_SPLIT,
@@ -508,6 +558,7 @@ def reference_sql() -> dict[str, str]:
         "ingest_rating_lines": INGEST_RATING_LINES,
         "merge_rating_drops": MERGE_RATING_DROPS,
         "late_line_report": LATE_LINE_REPORT,
+        "line_format_drift": LINE_FORMAT_DRIFT,
         "mf_predict_stored": MF_PREDICT_STORED,
         "recommend_top_movies": RECOMMEND_TOP_MOVIES,
         "approx_popular_movies": APPROX_POPULAR_MOVIES,

@@ -77,3 +77,39 @@ def test_lambda_grid_exact():
     grid = lambda_grid(4, 6, 0.2)
     assert len(grid) == 11 and grid[3] == 4.6 and grid[-1] == 6.0
     assert lambda_grid(13, 15, 0.2)[5] == 14.0
+
+
+# Made-up catalogue rows for the test: copies of one id, titles with and without years.
+CATALOGUE = [
+    (1, "Alpha (1995)", "Drama"),
+    (2, "Beta", "Comedy"),
+    (3, "Gamma ()", None),
+    (4, "Delta (19 95)", "Drama"),
+    (5, "Epsilon (-1990)", "Drama"),
+    (6, None, "Drama"),
+    (7, "Zeta(2001)", "Drama"),
+    (8, " Eta (2002) ", "Drama"),
+    (8, "Eta", "Drama"),
+    (9, "Theta (1990-1994)", "Drama"),
+    (9, "Theta (1990-1994)", "Drama"),
+    (10, "Iota (99999999999)", "Drama"),
+]
+
+
+def test_year_problems_match_the_parsed_dimension(spark):
+    from reelstat.operators.catalog import parse_movies, year_problems
+
+    movies = spark.createDataFrame(CATALOGUE, "movie_id long, title string, genres string")
+    got = {r["movie_id"]: (r["title"], r["reason"]) for r in year_problems(movies).collect()}
+    assert got == {
+        2: ("Beta", "no_year"),
+        3: ("Gamma ()", "empty_year"),
+        4: ("Delta (19 95)", "bad_year"),
+        5: ("Epsilon (-1990)", "empty_year"),
+        6: (None, "no_title"),
+        7: ("Zeta(2001)", "no_year"),
+        8: ("Eta", "no_year"),
+        10: ("Iota (99999999999)", "bad_year"),
+    }
+    no_year = {r["movie_id"] for r in parse_movies(movies).filter(F.col("release_year").isNull()).collect()}
+    assert no_year == set(got)

@@ -65,3 +65,28 @@ def test_nested_holdout_laws(spark, sf01):
     assert splits.check_cold_start(labelled.filter(F.col("split") == "validation"), dev) == 0
     train = labelled.filter(F.col("split") == "train")
     assert splits.check_cold_start(labelled.filter(F.col("split") == "test"), train) == 0
+
+
+def test_cold_start_share_counts(spark):
+    df = spark.createDataFrame(
+        [(1, 10, True), (1, 20, True), (2, 10, False), (2, 20, False), (3, 30, True), (3, 10, False), (3, 20, True)],
+        "user_id long, movie_id long, held boolean",
+    )
+    row = splits.cold_start_share(df, "x").first().asDict()
+    assert row["level"] == "x"
+    assert (row["held_rows"], row["returned_rows"]) == (4, 3)
+    assert (row["held_users"], row["returned_users"]) == (2, 1)
+    assert (row["held_movies"], row["returned_movies"]) == (3, 1)
+    assert row["row_share"] == 0.75
+
+
+def test_cold_start_share_matches_the_splits(spark, sf01):
+    from reelstat.plans.queries import cold_start_share
+
+    job = RatingsJob(spark, sf01)
+    got = {r["level"]: r for r in cold_start_share(spark, sf01).collect()}
+    parts = {r["split"]: r["count"] for r in job.labelled().groupBy("split").count().collect()}
+    assert got["hash"]["held_rows"] - got["hash"]["returned_rows"] == parts["test"]
+    nested = {r["split"]: r["count"] for r in job.nested().groupBy("split").count().collect()}
+    assert got["validation"]["held_rows"] - got["validation"]["returned_rows"] == nested["validation"]
+    assert got["test"]["held_rows"] - got["test"]["returned_rows"] == nested["test"]
