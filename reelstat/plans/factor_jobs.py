@@ -15,6 +15,9 @@ from reelstat.sources import triplets as trip_io
 REG_LAMBDA = 4.8
 RANKS = (10, 20, 30)
 REGS = (0.01, 0.1)
+# Cross-validation fits running at once.  Each is a distributed ALS job that
+# keeps its own factor blocks cached, so this also bounds executor memory.
+TUNE_PARALLELISM = 8
 
 
 def _residuals(spark, folder) -> DataFrame:
@@ -68,7 +71,7 @@ def _tuned(spark, folder, triplets: DataFrame, label: str):
 
     def build():
         results, _ = factorization.tune(
-            triplets.select("user_id", "movie_id", "residual"), RANKS, REGS, store=job.store, parallelism=4
+            triplets.select("user_id", "movie_id", "residual"), RANKS, REGS, store=job.store, parallelism=TUNE_PARALLELISM
         )
         return results
 
