@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstat.operators.profile import attach_scalars
+
 
 def approx_distinct(df: DataFrame, key: str = "movie_id", value: str = "user_id", rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct ``value`` per ``key``.
@@ -39,5 +41,5 @@ def heavy_hitters(df: DataFrame, key: str = "movie_id", min_share: float = 0.01)
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("c"))
     total = df.agg(F.count(F.lit(1)).alias("__total"))
-    shares = counts.crossJoin(F.broadcast(total)).select(key, (F.col("c") / F.col("__total")).alias("approx_share"))
+    shares = attach_scalars(counts, total).select(key, (F.col("c") / F.col("__total")).alias("approx_share"))
     return shares.filter(F.col("approx_share") >= min_share)

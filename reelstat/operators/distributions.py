@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstat.functions.bins import bin_center
+from reelstat.operators.profile import attach_scalars
 
 
 def histogram_width(df: DataFrame, value: str, width: float, group: str | None = None) -> DataFrame:
@@ -24,7 +25,7 @@ def histogram_bins(df: DataFrame, value: str, bins: int, group: str | None = Non
     keys = [group] if group else []
     vals = df.filter(F.col(value).isNotNull())
     span = vals.groupBy(*keys).agg(((F.max(value) - F.min(value)) / F.lit(bins - 1)).alias("__w"))
-    joined = vals.join(F.broadcast(span), keys, "inner") if keys else vals.crossJoin(F.broadcast(span))
+    joined = vals.join(F.broadcast(span), keys, "inner") if keys else attach_scalars(vals, span)
     binned = joined.select(*keys, bin_center(F.col(value), F.col("__w")).alias("bin_center"))
     return binned.groupBy(*keys, "bin_center").agg(F.count(F.lit(1)).alias("n"))
 

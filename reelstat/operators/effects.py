@@ -264,8 +264,8 @@ def joint_effects(
             rows_a = ma_new.count()
         ub_new = half_step(ma_new, rows_a, a, b, ub, f"joint_b_{it}")
         change = F.max(F.abs(F.col("effect") - F.col("old")))
-        moved = ma_new.agg(change.alias("d")).crossJoin(ub_new.agg(change.alias("e"))).first()
+        moved = ma_new.agg(change.alias("d")).unionByName(ub_new.agg(change.alias("d"))).agg(F.max("d")).first()[0]
         ma, ub = ma_new.drop("old"), ub_new.drop("old")
-        if it > 1 and max(moved["d"] or 0.0, moved["e"] or 0.0) <= tol:
+        if it > 1 and (moved or 0.0) <= tol:
             break
     return ma, ub, it

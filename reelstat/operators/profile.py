@@ -15,8 +15,15 @@ from reelstat.functions.ratings import HALF_STARS, WHOLE_STARS
 
 
 def attach_scalars(df: DataFrame, stats: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row ``stats`` frame to every row of ``df``."""
-    return df.crossJoin(F.broadcast(stats))
+    """Attach the columns of a one-row ``stats`` frame to every row of ``df``.
+
+    The row is computed once and attached as typed literals, so ``df`` keeps
+    its partitioning and no join is planned; an empty ``stats`` gives nulls.
+    """
+    row = stats.first()
+    return df.select(
+        "*", *[F.lit(None if row is None else row[f.name]).cast(f.dataType).alias(f.name) for f in stats.schema.fields]
+    )
 
 
 def count_by(df: DataFrame, key: str) -> DataFrame:
@@ -150,7 +157,7 @@ def tag_totals(stats: DataFrame, ratings: DataFrame) -> DataFrame:
         F.sum("n").alias("exploded_rows"),
     )
     movies = ratings.agg(F.countDistinct("movie_id").alias("n_movies"))
-    return tags.crossJoin(movies).select(
+    return attach_scalars(tags, movies).select(
         "n_tags", F.coalesce("sum_tag_movies", F.lit(0)).alias("sum_tag_movies"), "n_movies", "exploded_rows"
     )
 
@@ -192,7 +199,7 @@ def period_means(year_trend: DataFrame, week_trend: DataFrame, hour_trend: DataF
     )
     weeks = week_trend.agg(F.avg(F.when(w.between(1995, 1998), F.col("mean_rating"))).alias("weeks_1995_1998"))
     hours = hour_trend.agg(F.avg(F.when(h.isin(0, 1), F.col("mean_rating"))).alias("hours_0_1"))
-    wide = years.crossJoin(weeks).crossJoin(hours)
+    wide = attach_scalars(attach_scalars(years, weeks), hours)
     return wide.select(
         F.explode(
             F.array(
