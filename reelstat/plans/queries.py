@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.operators import catalog, clean, distributions, enrich, evaluation, profile, splits
-from reelstat.operators.effects import rmse
+from reelstat.operators.effects import rmse, run_ladder
 from reelstat.plans.context import job_for
 
 # ---------------------------------------------------------------------------
@@ -465,6 +465,33 @@ def sweep_tag(spark: SparkSession, folder: str) -> DataFrame:
     return _sweep_df(spark, job_for(spark, folder).sweep("tag"))
 
 
+TAG_LADDER_KEYS = ("movie_id", "user_id", "tag", "release_year", "review_week")
+
+
+def tag_effects_shrunken(spark: SparkSession, folder: str, lam: float = 14.0) -> DataFrame:
+    """The tag ladder shrunk with one lambda, scored per tag row and per held-out rating.
+
+    Movie and user effects are fitted on ratings, then tag, release-year and
+    review-week effects on tag rows, all with ``lam``.  Per rating, the
+    prediction is the mean of its tag rows' predictions, so every held-out
+    rating counts once and the RMSE compares with the unexpanded ladders.
+    The per-rating step groups by the (user, movie) pair, whose groups hold
+    at most one row per tag.
+    """
+    job = job_for(spark, folder)
+    keys = list(TAG_LADDER_KEYS)
+    state = run_ladder(job.train(), job.test(), keys, (lam,), keys.index("tag"), job.store, "tag_fixed")
+    preds = job.store(state.predictions().select("user_id", "movie_id", "rating", "prediction"), "tag_fixed_preds")
+    per_rating = preds.groupBy("user_id", "movie_id").agg(
+        F.max("rating").alias("rating"), F.avg("prediction").alias("prediction")
+    )
+    rows = []
+    for scored_on, frame in (("tag_row", preds), ("rating", per_rating)):
+        r = rmse(frame).first()
+        rows.append((scored_on, float(lam), r["rmse"], int(r["n_scored"])))
+    return spark.createDataFrame(rows, "scored_on string, lam double, rmse double, n_scored bigint")
+
+
 def best_of(rows: list[dict]) -> dict:
     """Smallest rmse; the smaller lambda on a tie."""
     return min(rows, key=lambda r: (r["rmse"], r["lam"]))

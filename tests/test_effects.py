@@ -106,3 +106,25 @@ def test_joint_effects_match_exact_minimiser(spark, sf001):
         max(abs(got_m[m] - exact[mi[m]]) for m in mids), max(abs(got_u[u] - exact[ui[u]]) for u in uids)
     )
     assert err < 1e-4
+
+
+def test_fixed_tag_ladder_agrees_with_the_plain_ladder_and_a_pandas_collapse(spark, sf001):
+    from reelstat.plans import queries
+
+    plain = {r["scored_on"]: r for r in queries.tag_effects_shrunken(spark, sf001, 0.0).collect()}
+    ladder = queries.week_effects(spark, sf001).first()
+    assert plain["tag_row"]["rmse"] == pytest.approx(ladder["rmse"], rel=1e-12)
+    assert plain["tag_row"]["n_scored"] == ladder["n_scored"]
+
+    got = {r["scored_on"]: r for r in queries.tag_effects_shrunken(spark, sf001, 14.0).collect()}
+
+    job = RatingsJob(spark, sf001)
+    keys = ["movie_id", "user_id", "tag", "release_year", "review_week"]
+    state = run_ladder(job.train(), job.test(), keys, (14.0,), 2)
+    pdf = state.predictions().select("user_id", "movie_id", "rating", "prediction").toPandas()
+    per = pdf.groupby(["user_id", "movie_id"]).agg(rating=("rating", "max"), prediction=("prediction", "mean"))
+    per = per[per["prediction"].notna()]
+    want = float(np.sqrt(((per["rating"] - per["prediction"]) ** 2).mean()))
+    assert got["rating"]["n_scored"] == len(per)
+    assert got["rating"]["n_scored"] <= job.test().count()
+    assert got["rating"]["rmse"] == pytest.approx(want, rel=1e-9)
