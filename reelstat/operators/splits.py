@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstat.operators.persist import lookup
+from reelstat.operators.profile import attach_scalars
 
 KEYS = ("user_id", "movie_id")
 
@@ -80,19 +81,24 @@ def cold_start_share(df: DataFrame, level: str, held_col: str = "held") -> DataF
 
     One row: held rows and those returned, held users and those with no
     row on the non-held side, held movies likewise, and the three shares.
-    The distinct counts are exact; each is one shuffle on its key of the
-    held rows only.
+    Users and movies are counted by one hash aggregate per key (partial
+    per partition, so a hot movie is one row per task), not by distinct
+    aggregates, which would expand every held row once per distinct column.
     """
     rest = df.filter(~F.col(held_col)).select(*KEYS)
     flags = unseen_flags(df.filter(F.col(held_col)).select(*KEYS), rest)
     back = F.col("user_unseen") | F.col("movie_unseen")
-    counts = flags.agg(
-        F.count(F.lit(1)).alias("held_rows"),
-        F.count_if(back).alias("returned_rows"),
-        F.count_distinct("user_id").alias("held_users"),
-        F.count_distinct(F.when(F.col("user_unseen"), F.col("user_id"))).alias("returned_users"),
-        F.count_distinct("movie_id").alias("held_movies"),
-        F.count_distinct(F.when(F.col("movie_unseen"), F.col("movie_id"))).alias("returned_movies"),
+    rows = flags.agg(F.count(F.lit(1)).alias("held_rows"), F.count_if(back).alias("returned_rows"))
+
+    def per_key(key, flag, side):
+        per = flags.groupBy(key).agg(F.max(F.col(flag).cast("int")).alias("__unseen"))
+        return per.agg(
+            F.count(F.lit(1)).alias(f"held_{side}"),
+            F.coalesce(F.sum("__unseen"), F.lit(0)).cast("long").alias(f"returned_{side}"),
+        )
+
+    counts = attach_scalars(
+        attach_scalars(rows, per_key("user_id", "user_unseen", "users")), per_key("movie_id", "movie_unseen", "movies")
     )
 
     def share(part, whole):
