@@ -36,13 +36,21 @@ def mean_by(df: DataFrame, key: str, value: str = "rating") -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean_rating"))
 
 
+def distinct_count(df: DataFrame, key: str, name: str) -> DataFrame:
+    """One row: the number of distinct non-null ``key`` values.
+
+    A ``distinct`` is a hash aggregate with a partial step per partition, so
+    it shuffles at most one row per value per task; several distinct
+    aggregates in one ``agg`` would instead expand every row once per column.
+    """
+    return df.select(key).filter(F.col(key).isNotNull()).distinct().agg(F.count(F.lit(1)).alias(name))
+
+
 def dataset_profile(enriched: DataFrame) -> DataFrame:
-    out = enriched.agg(
-        F.count(F.lit(1)).alias("n_ratings"),
-        F.countDistinct("user_id").alias("n_users"),
-        F.countDistinct("movie_id").alias("n_movies"),
-        F.countDistinct("genres").alias("n_combos"),
-    )
+    """Ratings, distinct users, movies and genre strings, and the dense user x movie matrix size."""
+    out = enriched.agg(F.count(F.lit(1)).alias("n_ratings"))
+    for key, name in (("user_id", "n_users"), ("movie_id", "n_movies"), ("genres", "n_combos")):
+        out = attach_scalars(out, distinct_count(enriched, key, name))
     return out.withColumn("matrix_cells", F.col("n_users") * F.col("n_movies"))
 
 
