@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.operators import catalog, clean, distributions, enrich, evaluation, profile, splits
+from reelstat.operators import catalog, clean, distributions, enrich, evaluation, profile, splits, stability
 from reelstat.operators.effects import rmse, run_ladder
 from reelstat.plans.context import job_for
 
@@ -492,6 +492,17 @@ def tag_effects_shrunken(spark: SparkSession, folder: str, lam: float = 14.0) ->
     return spark.createDataFrame(rows, "scored_on string, lam double, rmse double, n_scored bigint")
 
 
+def effect_stability(spark: SparkSession, folder: str) -> DataFrame:
+    """Movie and user effects fitted on two hashed halves of train, compared per support decade.
+
+    Plain means (lambda 0) against shrunken effects (lambda 4.8): correlation
+    and mean squared difference of the two halves' effects, showing how far
+    shrinkage steadies rarely rated movies and light users.
+    """
+    job = job_for(spark, folder)
+    return stability.effect_stability(job.train(), ("movie_id", "user_id"), (0.0, 4.8), job.store)
+
+
 def best_of(rows: list[dict]) -> dict:
     """Smallest rmse; the smaller lambda on a tie."""
     return min(rows, key=lambda r: (r["rmse"], r["lam"]))
