@@ -77,11 +77,12 @@ def test_zero_lambda_residuals_sum_to_zero_per_last_key(spark, sf001):
     assert abs(sums.agg(F.max(F.abs("s"))).first()[0]) < 1e-9
 
 
-def test_joint_effects_match_exact_minimiser(spark, sf001):
+@pytest.mark.parametrize("omega", [1.0, 1.2])
+def test_joint_effects_match_exact_minimiser(spark, sf001, omega):
     job = RatingsJob(spark, sf001)
     train = job.train().select("movie_id", "user_id", "rating")
     lam = 4.8
-    movies, users, _ = joint_effects(train, lam, job.store, tol=1e-9)
+    movies, users, _ = joint_effects(train, lam, job.store, tol=1e-9, omega=omega)
     rows = train.collect()
     mu = float(np.mean([r["rating"] for r in rows]))
     mids = sorted({r["movie_id"] for r in rows})
