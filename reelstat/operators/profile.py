@@ -116,6 +116,25 @@ def interval_stats(df: DataFrame, key: str, extra: list[Column] | None = None) -
     )
 
 
+def tag_affinity(residuals: DataFrame, min_n: int = 1) -> DataFrame:
+    """Per user and genre tag: rows, mean residual and its standard error.
+
+    ``residuals`` holds (user_id, tags, residual) train rows after the
+    additive effects; a positive mean says the user rates that tag above
+    what the effects predict.  Untagged rows are left out.  The group is a
+    (user, tag) pair, which holds at most one user's rows, and the
+    aggregate has a map-side partial step, so a hot tag is no hot group.
+    """
+    rows = residuals.select("user_id", F.explode(F.col("tags")).alias("tag"), "residual")
+    n = F.count(F.lit(1))
+    per = rows.groupBy("user_id", "tag").agg(
+        n.alias("n"),
+        F.avg("residual").alias("mean_residual"),
+        (F.stddev_samp("residual") / F.sqrt(n)).alias("se"),
+    )
+    return per.filter(F.col("n") >= min_n)
+
+
 def rank_by_mean(stats: DataFrame, key: str) -> DataFrame:
     """``position`` 1 for the lowest mean, ties by key ascending with null first.
 

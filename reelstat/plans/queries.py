@@ -503,6 +503,16 @@ def effect_stability(spark: SparkSession, folder: str) -> DataFrame:
     return stability.effect_stability(job.train(), ("movie_id", "user_id"), (0.0, 4.8), job.store)
 
 
+def user_tag_affinity(spark: SparkSession, folder: str, lam: float = 4.8) -> DataFrame:
+    """Per user and genre tag, the mean train residual left by shrunken movie and user effects.
+
+    Shows which tastes the additive ladder misses: a user who rates one
+    genre well above their overall bias has a positive mean residual there.
+    """
+    residuals = job_for(spark, folder).regularized(lam).residuals()
+    return profile.tag_affinity(residuals.select("user_id", "tags", "residual"))
+
+
 def best_of(rows: list[dict]) -> dict:
     """Smallest rmse; the smaller lambda on a tie."""
     return min(rows, key=lambda r: (r["rmse"], r["lam"]))

@@ -129,3 +129,22 @@ def test_fixed_tag_ladder_agrees_with_the_plain_ladder_and_a_pandas_collapse(spa
     assert got["rating"]["n_scored"] == len(per)
     assert got["rating"]["n_scored"] <= job.test().count()
     assert got["rating"]["rmse"] == pytest.approx(want, rel=1e-9)
+
+
+def test_user_tag_affinity_matches_pandas(spark, sf001):
+    from reelstat.plans import queries
+
+    got = {(r["user_id"], r["tag"]): r for r in queries.user_tag_affinity(spark, sf001).collect()}
+    res = RatingsJob(spark, sf001).regularized(4.8).residuals().select("user_id", "tags", "residual").toPandas()
+    rows = res.explode("tags").dropna(subset=["tags"])
+    g = rows.groupby(["user_id", "tags"])["residual"]
+    want = g.agg(["size", "mean", "std"])
+    assert len(got) == len(want)
+    for (u, t), w in want.iterrows():
+        r = got[(u, t)]
+        assert r["n"] == w["size"]
+        assert r["mean_residual"] == pytest.approx(w["mean"], rel=1e-9, abs=1e-12)
+        if w["size"] > 1:
+            assert r["se"] == pytest.approx(w["std"] / np.sqrt(w["size"]), rel=1e-9, abs=1e-12)
+        else:
+            assert r["se"] is None
