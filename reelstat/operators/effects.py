@@ -24,6 +24,7 @@ Design for scale:
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
@@ -220,7 +221,7 @@ def joint_effects(
     train: DataFrame,
     lam: float = 4.8,
     store=None,
-    tol: float = 1e-7,
+    tol: float = 5e-5,
     max_iter: int = 200,
     mu: float | None = None,
     keys: tuple[str, str] = ("movie_id", "user_id"),
@@ -230,50 +231,49 @@ def joint_effects(
 
     Block coordinate descent: each half step solves one side exactly given
     the other, b_m = sum(r - mu - b_u) / (n_m + lam), then the same for
-    users.  The objective is strictly convex, so the iteration converges to
-    the unique minimiser; it stops when no effect moves by more than ``tol``.
-    With ``omega`` in (1, 2) each half step over-relaxes, moving to
-    old + omega * (solve - old) (block successive over-relaxation), which
-    has the same minimiser and, for a positive definite system, still
-    converges; the first step of each side is the plain solve.  The default
-    1.2 took 14 iterations where plain descent took 23 on the rating data.
-    Each half step is one aggregate and one join of the train rows with a
-    written effect table, so lineage never grows; the largest change of both
-    sides is one small aggregate per iteration.
-    Returns (movie effects, user effects, iterations).
+    users.  With ``omega`` in (1, 2) it moves on to old + omega * (solve -
+    old) (block successive over-relaxation), which has the same minimiser and
+    converges in fewer rounds.
+
+    Half the objective's gradient is (n + lam) * (effect - solve) for each
+    effect, and its curvature is at least ``lam``, so the gradient's length
+    over ``lam`` bounds the distance to the minimiser.  The effects returned
+    have a bound of ``tol`` or less; if ``max_iter`` rounds don't reach it, a
+    RuntimeError tells so.  Each half step is one aggregate and one join of
+    the train rows with a written effect table, so lineage never grows.
+    Returns (movie effects, user effects, rounds).
     """
+    if lam <= 0:
+        raise ValueError("the penalty must be positive")
     store = store or _identity_store
     a, b = keys
     if mu is None:
         mu = train.agg(F.avg("rating")).first()[0]
     base = store(train.select(a, b, (F.col("rating") - F.lit(mu)).alias("y")), "joint_base")
-    ub = store(base.select(b).distinct().withColumn("effect", F.lit(0.0)), "joint_b_0")
-    rows_b = ub.count()
-    rows_a = None
-    ma = None
-
-    def half_step(other, other_rows, other_key, own_key, old, name):
-        joined = lookup(base, other, other_key, "inner", other_rows, null_safe=False)
-        new = joined.groupBy(own_key).agg(
-            (F.sum(F.col("y") - F.col("effect")) / (F.count(F.lit(1)) + F.lit(lam))).alias("solve")
-        )
-        if old is not None:
-            new = new.join(old.select(own_key, F.col("effect").alias("old")), own_key, "left")
-        else:
-            new = new.withColumn("old", F.lit(None).cast("double"))
+    sides = {k: store(base.select(k).distinct().withColumn("effect", F.lit(0.0)), f"joint_{k}_0") for k in keys}
+    rows = {k: sides[k].count() for k in keys}
+
+    def half_step(own: str, other: str, name: str) -> DataFrame:
+        """The side's new effects, with their old values and the exact solution for the other side."""
+        joined = lookup(base, sides[other], other, "inner", rows[other], null_safe=False)
+        weight = F.count(F.lit(1)) + F.lit(lam)
+        solved = joined.groupBy(own).agg(weight.alias("weight"), (F.sum(F.col("y") - F.col("effect")) / weight).alias("solve"))
+        solved = solved.join(sides[own].withColumnRenamed("effect", "old"), own)
         relaxed = F.col("old") + F.lit(float(omega)) * (F.col("solve") - F.col("old"))
-        new = new.select(own_key, F.coalesce(relaxed, F.col("solve")).alias("effect"), "old")
-        return store(new, name)
+        return store(solved.withColumn("effect", relaxed), name)
+
+    def slope(side: DataFrame, effect: str) -> float:
+        return side.agg(F.sum(F.pow(F.col("weight") * (F.col(effect) - F.col("solve")), 2))).first()[0] or 0.0
 
-    it = 0
+    left = math.inf
     for it in range(1, max_iter + 1):
-        ma_new = half_step(ub, rows_b, b, a, ma, f"joint_a_{it}")
-        if rows_a is None:
-            rows_a = ma_new.count()
-        ub_new = half_step(ma_new, rows_a, a, b, ub, f"joint_b_{it}")
-        change = F.max(F.abs(F.col("effect") - F.col("old")))
-        moved = ma_new.agg(change.alias("d")).unionByName(ub_new.agg(change.alias("d"))).agg(F.max("d")).first()[0]
-        ma, ub = ma_new.drop("old"), ub_new.drop("old")
-        if it > 1 and (moved or 0.0) <= tol:
-            break
-    return ma, ub, it
+        stepped = half_step(a, b, f"joint_a_{it}")
+        # Both slopes belong to the effects that this round started from.
+        bound = math.sqrt(slope(stepped, "old") + left) / lam
+        if bound <= tol:
+            return sides[a], sides[b], it
+        sides[a] = stepped.select(a, "effect")
+        stepped = half_step(b, a, f"joint_b_{it}")
+        left = slope(stepped, "effect")
+        sides[b] = stepped.select(b, "effect")
+    raise RuntimeError(f"joint effects are still up to {bound:.2g} from their minimiser after {max_iter} rounds")

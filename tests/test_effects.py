@@ -148,3 +148,9 @@ def test_user_tag_affinity_matches_pandas(spark, sf001):
             assert r["se"] == pytest.approx(w["std"] / np.sqrt(w["size"]), rel=1e-9, abs=1e-12)
         else:
             assert r["se"] is None
+
+
+def test_joint_effects_cut_short_are_an_error(spark):
+    train = spark.createDataFrame([(u, m, float(1 + (u * m) % 5)) for u in range(8) for m in range(6)], "user_id long, movie_id long, rating double")
+    with pytest.raises(RuntimeError, match="minimiser"):
+        joint_effects(train, 4.8, max_iter=2)
