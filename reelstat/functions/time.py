@@ -15,6 +15,8 @@ FIRST_SUNDAY = 3
 # week (3.5 days) before its Sunday, i.e. 3 days + 12 h - 3 days = 12 h after
 # the epoch origin shifted to that Sunday.
 HALF_WEEK_SHIFT = SECONDS_PER_WEEK // 2 - FIRST_SUNDAY * SECONDS_PER_DAY
+# Times whose nearest Sunday is a date of the years 1 to 9999.
+FIRST_TIME, LAST_TIME = -62_135_337_600, 253_402_084_799
 
 
 def epoch_to_timestamp(ts: Column) -> Column:
@@ -26,9 +28,11 @@ def review_week(ts: Column) -> Column:
     """Date of the Sunday 00:00 UTC nearest to ``ts``.
 
     A time exactly half a week from two Sundays (Wednesday 12:00) goes to the
-    later Sunday.
+    later Sunday.  A time that is no date of the years 1 to 9999, such as one
+    given in microseconds, has no week.
     """
-    weeks = F.floor((ts + F.lit(HALF_WEEK_SHIFT)) / F.lit(SECONDS_PER_WEEK))
+    dated = F.when(ts.between(FIRST_TIME, LAST_TIME), ts)
+    weeks = F.floor((dated + F.lit(HALF_WEEK_SHIFT)) / F.lit(SECONDS_PER_WEEK))
     return F.date_from_unix_date((weeks * 7 + FIRST_SUNDAY).cast("int"))
 
 

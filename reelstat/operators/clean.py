@@ -17,19 +17,19 @@ def dedupe_ratings(ratings: DataFrame) -> DataFrame:
     the rest, the row with the greatest ts wins, then the higher rating, so
     exact copies collapse.  The aggregate is a hash aggregate with a map-side
     partial step; a hot movie is no hot group here because the group is the
-    (user, movie) pair.  Times must lie within +-5.7e17 s of the epoch (the
-    packing below multiplies them by 16).
+    (user, movie) pair.
     """
     valid = ratings.filter(valid_rating(F.col("rating")) & F.col("ts").isNotNull())
-    # (ts, rating) ordered as one long: ts * 16 + 2 * rating, since 2 * rating is 1..10.
-    # A max over a long runs as a hash aggregate; a max over a struct would sort.
-    packed = F.col("ts") * 16 + (F.col("rating") * 2).cast("long")
+    # (ts, rating) ordered as one number: ts * 16 + 2 * rating, since 2 * rating is 1..10.
+    # A max over a decimal runs as a hash aggregate, and any 64-bit ts fits; a max over a struct would sort.
+    packed = (F.col("ts").cast("decimal(19,0)") * F.lit(16) + (F.col("rating") * 2).cast("int")).cast("decimal(22,0)")
     latest = valid.groupBy("user_id", "movie_id").agg(F.max(packed).alias("w"))
+    stars = F.pmod(F.col("w"), F.lit(16)).cast("int")
     return latest.select(
         "user_id",
         "movie_id",
-        (F.pmod(F.col("w"), F.lit(16)) / 2).alias("rating"),
-        F.shiftright(F.col("w"), 4).alias("ts"),
+        (stars / 2).alias("rating"),
+        ((F.col("w") - stars) / F.lit(16)).cast("long").alias("ts"),
     )
 
 

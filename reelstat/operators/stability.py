@@ -15,8 +15,8 @@ def half_flag(salt: str = "half") -> F.Column:
 
 
 def support_band(n: F.Column) -> F.Column:
-    """Lower bound of the decade holding ``n``: 1, 10, 100, or 1000 for anything larger."""
-    return F.pow(F.lit(10), F.least(F.floor(F.log10(n)), F.lit(3))).cast("long")
+    """Lower bound of the decade holding ``n``: 1, 10, 100 and so on."""
+    return F.pow(F.lit(10), F.floor(F.log10(n))).cast("long")
 
 
 def effect_stability(

@@ -80,15 +80,20 @@ def stream_rating_drops(spark: SparkSession, landing: str, out_dir: str, checkpo
     _run(read_drops(spark, landing).writeStream.foreachBatch(sink), checkpoint, **run)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def merged_ratings(spark: SparkSession, base: DataFrame, out_dir: str) -> DataFrame:
-    """The current ratings table: ``base`` merged with every streamed version (latest wins)."""
-    try:
-        lines = spark.read.parquet(f"{out_dir}/versions")
-    except Exception as exc:  # no batch has landed yet
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
+    """The current ratings table: ``base`` merged with every streamed version (latest wins).
+
+    Before the first batch that is ``base`` itself.  Each batch also writes a
+    quarantine, so versions missing beside one were lost, which is an error.
+    """
+    if not _exists(spark, f"{out_dir}/versions") and not _exists(spark, f"{out_dir}/quarantine"):
         return base.select("user_id", "movie_id", "rating", "ts")
-    return merge_latest(base, lines.drop("batch"))
+    return merge_latest(base, spark.read.parquet(f"{out_dir}/versions").drop("batch"))
 
 
 def compact(spark: SparkSession, base: DataFrame, out_dir: str, new_base_path: str) -> DataFrame:
@@ -124,6 +129,7 @@ def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
 
 def stream_weekly_means(spark: SparkSession, landing: str, out_dir: str, checkpoint: str, **run) -> None:
     """Weekly counts and rating sums over first-seen valid lines, late lines included."""
+    use_rocksdb_state(spark)
     lines = _first_seen_valid(read_drops(spark, landing))
     weekly = lines.groupBy(review_week(F.col("ts")).alias("review_week")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rating_sum")
@@ -139,6 +145,7 @@ def weekly_means(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def stream_movie_counts(spark: SparkSession, landing: str, out_dir: str, checkpoint: str, **run) -> None:
     """Per movie: first-seen valid lines, and distinct raters (two de-duplicating queries)."""
+    use_rocksdb_state(spark)
     lines = _first_seen_valid(read_drops(spark, landing))
     per_movie = lines.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_lines"))
     w1 = per_movie.writeStream.outputMode("complete").foreachBatch(_snapshot_sink(f"{out_dir}/lines"))

@@ -113,3 +113,30 @@ def test_year_problems_match_the_parsed_dimension(spark):
     }
     no_year = {r["movie_id"] for r in parse_movies(movies).filter(F.col("release_year").isNull()).collect()}
     assert no_year == set(got)
+
+
+def test_any_64_bit_time_passes(spark):
+    """Times in micro- and nanoseconds are kept as they are and have no week."""
+    from reelstat.functions.time import review_week
+    from reelstat.operators.clean import dedupe_ratings
+
+    times = [0, -1, 2**63 - 1, -(2**63), 1_460_000_000_000_000, 1_460_000_000_000_000_000]
+    rows = [(i, 1, stars, t) for i, t in enumerate(times) for stars in (0.5, 5.0)]
+    kept = dedupe_ratings(spark.createDataFrame(rows, "user_id long, movie_id long, rating double, ts long"))
+    weeks = kept.withColumn("week", review_week(F.col("ts"))).collect()
+    assert sorted((r["user_id"], r["rating"], r["ts"]) for r in weeks) == [(i, 5.0, t) for i, t in enumerate(times)]
+    assert all((r["week"] is None) == (r["user_id"] > 1) for r in weeks)
+
+
+def test_line_breaks_inside_a_field_are_bad(spark):
+    from reelstat.sources.lines import parse_lines
+
+    lines = spark.createDataFrame([("1\n::2::4::5",), ("1::2::4\n::5",), ("1::2::4::5\n",)], "line string")
+    assert [r["reason"] for r in parse_lines(lines).collect()] == ["bad_user_id", "bad_rating", None]
+
+
+def test_support_bands_have_no_upper_end(spark):
+    from reelstat.operators.stability import support_band
+
+    got = spark.createDataFrame([(n,) for n in (1, 9, 10, 999, 1000, 99_999, 100_000)], "n long").select(support_band(F.col("n")).alias("b"))
+    assert [r["b"] for r in got.collect()] == [1, 1, 10, 100, 1000, 10_000, 100_000]

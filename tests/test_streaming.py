@@ -3,6 +3,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from reelstat.functions.time import review_week
@@ -74,3 +75,20 @@ def test_stream_aggregates_match_batch(spark, scratch):
     got_m = drops.movie_counts(spark, out)
     assert sorted(map(tuple, got_m.collect())) == sorted(map(tuple, want_m.collect()))
     assert {r["movie_id"]: r["n_lines"] for r in got_m.collect()}[10] == 5
+
+
+def test_lost_versions_are_an_error(spark, scratch):
+    base = spark.createDataFrame([(1, 10, 3.0, 2000)], "user_id long, movie_id long, rating double, ts long")
+    assert drops.merged_ratings(spark, base, f"{scratch}/out").count() == 1
+    spark.range(1).write.parquet(f"{scratch}/out/quarantine/batch=0")
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        drops.merged_ratings(spark, base, f"{scratch}/out")
+
+
+def test_compacted_table_equals_the_merged_one(spark, scratch):
+    base = spark.createDataFrame([(1, 10, 3.0, 2000), (9, 9, 1.0, 5)], "user_id long, movie_id long, rating double, ts long")
+    _land(f"{scratch}/landing", [1, 2, 3])
+    drops.stream_rating_drops(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt")
+    written = drops.compact(spark, base, f"{scratch}/out", f"{scratch}/base")
+    want = merge_latest(base, valid_view(parse_lines(_all_lines(spark, f"{scratch}/landing"))))
+    assert sorted(written.collect()) == sorted(want.collect())
