@@ -351,7 +351,7 @@ def mean_model_score(spark: SparkSession, folder: str) -> dict:
     job = job_for(spark, folder)
 
     def build():
-        mu = job.base_ladder().mu
+        mu = job.train().agg(F.avg("rating")).first()[0]
         row = rmse(job.test().select("rating", F.lit(mu).alias("prediction"))).first()
         return {"rmse": row["rmse"], "n_scored": row["n_scored"]}
 
