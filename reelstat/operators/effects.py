@@ -27,7 +27,8 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstat.operators.enrich import explode_tags
@@ -65,6 +66,7 @@ class LadderState:
     fits: tuple[StageFit, ...] = ()
     pending: tuple = field(default=())
     label: str = "ladder"
+    weight: str | None = None
 
     @property
     def width(self) -> int:
@@ -73,8 +75,9 @@ class LadderState:
     def add(self, key: str) -> "LadderState":
         """Fit the next key on the current residuals."""
         s = len(self.fits)
-        sums = [F.sum(f"r_{i}").alias(f"s_{i}") for i in range(self.width)]
-        agg = self.train.groupBy(key).agg(F.count(F.lit(1)).alias("n"), *sums)
+        w = F.col(self.weight) if self.weight else F.lit(1)
+        sums = [F.sum(w * F.col(f"r_{i}")).alias(f"s_{i}") for i in range(self.width)]
+        agg = self.train.groupBy(key).agg(F.sum(w).alias("n"), *sums)
         eff = agg.select(
             key,
             "n",
@@ -108,20 +111,23 @@ class LadderState:
         """
         pending = self.pending + (self._score_frame(),)
         snap = [c for c in self.test.columns if c.startswith("snap")]
-        test = explode_tags(self.test.drop(*snap))
-        train = explode_tags(self.train)
-        return replace(self, train=train, test=test, exploded=True, pending=pending)
+        weights = [self.weight] if self.weight else []
+        test = explode_tags(self.test.drop(*snap, *weights))
+        train = explode_tags(self.train.drop(*weights))
+        return replace(self, train=train, test=test, exploded=True, pending=pending, weight=None)
 
     def _score_frame(self):
         stages = [s for s in range(len(self.fits)) if f"snap{s}_0" in self.test.columns]
         if not stages:
             return None
         aggs = []
+        w = F.col(self.weight) if self.weight else F.lit(1)
         for s in stages:
             for i in range(self.width):
                 p = F.col(f"snap{s}_{i}")
-                err = F.when(p.isNotNull(), F.pow(F.col("rating") - p, 2))
-                aggs += [F.sqrt(F.avg(err)).alias(f"rmse_{s}_{i}"), F.count(p).alias(f"n_{s}_{i}")]
+                n = F.coalesce(F.sum(F.when(p.isNotNull(), w)), F.lit(0))
+                err = F.sum(w * F.pow(F.col("rating") - p, 2))
+                aggs += [F.sqrt(err / F.nullif(n, F.lit(0))).alias(f"rmse_{s}_{i}"), n.alias(f"n_{s}_{i}")]
         return stages, self.test.agg(*aggs)
 
     def scores(self) -> list[dict]:
@@ -168,20 +174,29 @@ def start_ladder(
     store=None,
     label: str = "ladder",
     mu: float | None = None,
+    per_tag: bool = False,
 ) -> LadderState:
     """A ladder with no keys yet: residual = rating - mu, prediction = mu.
 
     ``columns`` are the key columns (and ``tags`` when the ladder expands to
     tags) to carry; only they and ``rating`` are read.  mu is the mean train
-    rating unless given.
+    rating unless given.  With ``per_tag`` a row counts once for each of its
+    tags (once without tags), as if it were expanded from the start, but
+    keys before the expansion are fitted without shuffling the copies.
     """
     cols = ["rating", *[c for c in columns if c != "rating"]]
+    if per_tag:
+        copies = F.greatest(F.coalesce(F.size("tags"), F.lit(1)), F.lit(1)).alias("copies")
+        train, test = train.select(*cols, copies), test.select(*cols, copies)
+        cols.append("copies")
     if mu is None:
-        mu = train.agg(F.avg("rating")).first()[0]
+        w = F.col("copies") if per_tag else F.lit(1)
+        mu = train.agg(F.sum(w * F.col("rating")) / F.nullif(F.sum(w), F.lit(0))).first()[0]
     lams = tuple(float(x) for x in lams)
     tr = train.select(*cols, *[(F.col("rating") - F.lit(mu)).alias(f"r_{i}") for i in range(len(lams))])
     te = test.select(*cols, *[F.lit(mu).alias(f"pred_{i}") for i in range(len(lams))])
-    return LadderState(mu=mu, lams=lams, train=tr, test=te, store=store or _identity_store, label=label)
+    weight = "copies" if per_tag else None
+    return LadderState(mu=mu, lams=lams, train=tr, test=te, store=store or _identity_store, label=label, weight=weight)
 
 
 def run_ladder(
@@ -193,12 +208,16 @@ def run_ladder(
     store=None,
     label: str = "ladder",
     extra_columns=(),
+    per_tag: bool = False,
 ) -> LadderState:
-    """Fit ``keys`` in order; with ``explode_at`` = i the rows expand to tags before key i."""
+    """Fit ``keys`` in order; with ``explode_at`` = i the rows expand to tags before key i.
+
+    With ``per_tag`` the keys before it count each row once per tag.
+    """
     columns = [k for k in keys if k != "tag"] + list(extra_columns)
     if explode_at is not None:
         columns.append("tags")
-    state = start_ladder(train, test, lams, columns, store, label)
+    state = start_ladder(train, test, lams, columns, store, label, per_tag=per_tag)
     for i, key in enumerate(keys):
         if explode_at is not None and i == explode_at:
             state = state.explode()
@@ -213,6 +232,46 @@ def rmse(df: DataFrame, label: str = "rating", prediction: str = "prediction") -
     return df.agg(F.sqrt(F.avg(err)).alias("rmse"), F.count(p).alias("n_scored"))
 
 
+@dataclass(frozen=True)
+class AdditiveModel:
+    """A mean and, per key, a written table (key, <key>_effect) with its row count."""
+
+    mu: float | None
+    tables: tuple[tuple[str, DataFrame, int], ...]
+
+    def attach(self, df: DataFrame) -> DataFrame:
+        """``df`` with a column <key>_effect per key, null where the key value is unseen."""
+        for key, table, rows in self.tables:
+            df = lookup(df, table, key, "left", rows)
+        return df
+
+    def prediction(self, unseen: str = "null") -> Column:
+        """mu plus the attached effects; an unseen key value gives null, or adds 0 with ``unseen`` = 'zero'."""
+        if unseen not in ("null", "zero"):
+            raise ValueError("unseen is 'null' or 'zero'")
+        total = F.lit(self.mu).cast("double")
+        for key, _, _ in self.tables:
+            effect = F.col(f"{key}_effect")
+            total = total + (F.coalesce(effect, F.lit(0.0)) if unseen == "zero" else effect)
+        return total
+
+
+def fit_additive(train: DataFrame, keys=("movie_id", "user_id"), lam: float = 4.8, store=None, label: str = "additive") -> AdditiveModel:
+    """Shrunken effects of ``keys`` in order, fitted on all of ``train``, to score any other rows."""
+    store = store or _identity_store
+    mu = train.agg(F.avg("rating")).first()[0]
+    left = train.select(*keys, (F.col("rating") - F.lit(mu).cast("double")).alias("left"))
+    tables = []
+    for key in keys:
+        effect = f"{key}_effect"
+        table = left.groupBy(key).agg((F.sum("left") / (F.count(F.lit(1)) + F.lit(lam))).alias(effect))
+        table = store(table, f"{label}_{key}")
+        tables.append((key, table, table.count()))
+        left = lookup(left, table, key, "inner", tables[-1][2])
+        left = left.withColumn("left", F.col("left") - F.col(effect)).drop(effect)
+    return AdditiveModel(mu, tuple(tables))
+
+
 # ---------------------------------------------------------------------------
 # Jointly penalised movie and user effects
 
@@ -239,8 +298,10 @@ def joint_effects(
     effect, and its curvature is at least ``lam``, so the gradient's length
     over ``lam`` bounds the distance to the minimiser.  The effects returned
     have a bound of ``tol`` or less; if ``max_iter`` rounds don't reach it, a
-    RuntimeError tells so.  Each half step is one aggregate and one join of
-    the train rows with a written effect table, so lineage never grows.
+    RuntimeError tells so.  The train rows are laid out by the second key once
+    and kept on disk that way, so a round moves only effect tables and partial
+    sums per movie, never the rows; a lost part is rebuilt from the written
+    rows.  Effect tables are written, so lineage never grows.
     Returns (movie effects, user effects, rounds).
     """
     if lam <= 0:
@@ -250,6 +311,8 @@ def joint_effects(
     if mu is None:
         mu = train.agg(F.avg("rating")).first()[0]
     base = store(train.select(a, b, (F.col("rating") - F.lit(mu)).alias("y")), "joint_base")
+    parts = int(base.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    base = base.repartition(parts, b).persist(StorageLevel.DISK_ONLY)
     sides = {k: store(base.select(k).distinct().withColumn("effect", F.lit(0.0)), f"joint_{k}_0") for k in keys}
     rows = {k: sides[k].count() for k in keys}
 
@@ -266,14 +329,17 @@ def joint_effects(
         return side.agg(F.sum(F.pow(F.col("weight") * (F.col(effect) - F.col("solve")), 2))).first()[0] or 0.0
 
     left = math.inf
-    for it in range(1, max_iter + 1):
-        stepped = half_step(a, b, f"joint_a_{it}")
-        # Both slopes belong to the effects that this round started from.
-        bound = math.sqrt(slope(stepped, "old") + left) / lam
-        if bound <= tol:
-            return sides[a], sides[b], it
-        sides[a] = stepped.select(a, "effect")
-        stepped = half_step(b, a, f"joint_b_{it}")
-        left = slope(stepped, "effect")
-        sides[b] = stepped.select(b, "effect")
-    raise RuntimeError(f"joint effects are still up to {bound:.2g} from their minimiser after {max_iter} rounds")
+    try:
+        for it in range(1, max_iter + 1):
+            stepped = half_step(a, b, f"joint_a_{it}")
+            # Both slopes belong to the effects that this round started from.
+            bound = math.sqrt(slope(stepped, "old") + left) / lam
+            if bound <= tol:
+                return sides[a], sides[b], it
+            sides[a] = stepped.select(a, "effect")
+            stepped = half_step(b, a, f"joint_b_{it}")
+            left = slope(stepped, "effect")
+            sides[b] = stepped.select(b, "effect")
+        raise RuntimeError(f"joint effects are still up to {bound:.2g} from their minimiser after {max_iter} rounds")
+    finally:
+        base.unpersist()

@@ -22,14 +22,15 @@ ENRICHED_COLUMNS = (
 EXPLODED_COLUMNS = ("user_id", "movie_id", "rating", "tag", "release_year", "review_week", "review_hour")
 
 
-def enrich_ratings(ratings: DataFrame, movies: DataFrame, movie_rows: int | None = None) -> DataFrame:
+def enrich_ratings(ratings: DataFrame, movies: DataFrame, movie_rows: int | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Attach the parsed movie to each rating and derive its time columns.
 
     ``movies`` is the parsed dimension (one row per movie).  Ratings of
     unknown movies keep null movie columns.  Titles are parsed once per movie
     rather than once per rating, and the dimension is broadcast when its
     checked size allows, which also keeps a hot movie from loading one
-    shuffle partition.  The result keeps the ``tags`` list for later expansion.
+    shuffle partition.  The result keeps the ``tags`` list for later expansion
+    and the columns of ``ratings`` named in ``keep``.
     """
     dim = movies.select("movie_id", "title", "release_year", "genres", "tags")
     joined = lookup(ratings, dim, "movie_id", "left", rows=movie_rows, null_safe=False)
@@ -41,6 +42,7 @@ def enrich_ratings(ratings: DataFrame, movies: DataFrame, movie_rows: int | None
         review_week(F.col("ts")).alias("review_week"),
         review_hour(F.col("ts")).alias("review_hour"),
         "tags",
+        *keep,
     )
 
 

@@ -163,6 +163,7 @@ def stratified_holdout(
     seed: int = 42,
     keys=KEYS,
     bucket_bits: int = 20,
+    store=None,
 ) -> DataFrame:
     """``df`` with ``held``: exactly ceil(p*n) rows of each stratum of ``n`` rows.
 
@@ -172,6 +173,7 @@ def stratified_holdout(
     hash); running totals over that small table find, per stratum, the one
     bucket straddling the quota, and only that bucket's rows are ranked to
     find the last held hash.  The result is then a pure row-wise comparison.
+    ``store(df, name)`` writes the bucket counts, which are read twice.
     """
     breaks = quantile_breaks(df, label)
     h = F.xxhash64(F.lit(seed), *[F.col(k) for k in keys])
@@ -181,6 +183,8 @@ def stratified_holdout(
     )
 
     counts = tagged.groupBy("__s", "__b").agg(F.count(F.lit(1)).alias("c"))
+    if store:
+        counts = store(counts, "holdout_buckets")
     totals = {r["__s"]: r["n"] for r in counts.groupBy("__s").agg(F.sum("c").alias("n")).collect()}
     quotas = {s: exact_quota(p, n) for s, n in totals.items()}
     if not quotas:
@@ -262,11 +266,11 @@ def nested_holdout(
     one's written result instead of recomputing it.
     """
     store = store or (lambda frame, name: frame)
-    level1 = cold_start_repair(stratified_holdout(df, label, p_validation, seeds[0]))
+    level1 = cold_start_repair(stratified_holdout(df, label, p_validation, seeds[0], store=store))
     level1 = store(level1, "holdout_level1")
     validation = level1.filter(F.col("split") == "test").withColumn("split", F.lit("validation"))
     dev = level1.filter(F.col("split") == "train").drop("split")
-    level2 = cold_start_repair(stratified_holdout(dev, label, p_test, seeds[1]))
+    level2 = cold_start_repair(stratified_holdout(dev, label, p_test, seeds[1], store=store))
     return level2.unionByName(validation)
 
 

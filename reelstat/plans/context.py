@@ -89,13 +89,16 @@ class RatingsJob:
 
     def labelled(self) -> DataFrame:
         """E with the hash split ('train'/'test'), written partitioned by split."""
+        return self.memo("labelled", lambda: self._enriched_labels(self.labels(), "enriched_split"))
 
-        def build():
-            e = self.enriched()
-            labelled = splits.hash_split(e)
-            return self.store(labelled, "enriched_split", partition_by=["split"])
+    def labels(self) -> DataFrame:
+        """R with the hash split."""
+        return self.memo("labels", lambda: self.store(splits.hash_split(self.ratings()), "ratings_split"))
 
-        return self.memo("labelled", build)
+    def _enriched_labels(self, labels: DataFrame, name: str) -> DataFrame:
+        """Labelled ratings with their movie and time columns, written partitioned by split."""
+        rows = enrich.enrich_ratings(labels, self.movies(), self.movie_rows(), keep=("split",))
+        return self.store(rows, name, partition_by=["split"])
 
     def train(self) -> DataFrame:
         return self.labelled().filter(F.col("split") == "train")
@@ -107,8 +110,7 @@ class RatingsJob:
         """E with 'train' / 'test' / 'validation' from the nested stratified split."""
 
         def build():
-            labelled = splits.nested_holdout(self.enriched(), store=self.store)
-            return self.store(labelled, "enriched_nested", partition_by=["split"])
+            return self._enriched_labels(splits.nested_holdout(self.ratings(), store=self.store), "enriched_nested")
 
         return self.memo("nested", build)
 
@@ -153,7 +155,9 @@ class RatingsJob:
             elif name == "tag":
                 grid = lambda_grid(13, 15, 0.2)
                 keys = ["movie_id", "user_id", "tag", "release_year", "review_week"]
-                state = run_ladder(self.train(), self.test(), keys, grid, 0, self.store, "sw_tag")
+                state = run_ladder(
+                    self.train(), self.test(), keys, grid, keys.index("tag"), self.store, "sw_tag", per_tag=True
+                )
             else:
                 raise ValueError(name)
             last = len(state.fits) - 1

@@ -71,7 +71,7 @@ def explode_tags(spark: SparkSession, folder: str) -> DataFrame:
 
 def hash_split(spark: SparkSession, folder: str) -> DataFrame:
     """Each rating labelled 'train' or 'test' by a fixed md5 hold-out with cold-start repair."""
-    return job_for(spark, folder).labelled().select("user_id", "movie_id", "split")
+    return job_for(spark, folder).labels().select("user_id", "movie_id", "split")
 
 
 def cold_start_repair(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,7 +83,7 @@ def cold_start_repair(spark: SparkSession, folder: str) -> DataFrame:
 def stratified_split(spark: SparkSession, folder: str, p: float = 0.1, seed: int = 42) -> DataFrame:
     """A seeded hold-out of exactly ceil(p*n) ratings from each rating-quartile stratum."""
     r = job_for(spark, folder).ratings()
-    return splits.stratified_holdout(r, "rating", p, seed).select("user_id", "movie_id", "rating", "held")
+    return splits.stratified_holdout(r, "rating", p, seed, store=job_for(spark, folder).store).select("user_id", "movie_id", "rating", "held")
 
 
 def cold_start_share(spark: SparkSession, folder: str) -> DataFrame:
