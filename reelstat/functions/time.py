@@ -17,6 +17,8 @@ FIRST_SUNDAY = 3
 HALF_WEEK_SHIFT = SECONDS_PER_WEEK // 2 - FIRST_SUNDAY * SECONDS_PER_DAY
 # Times whose nearest Sunday is a date of the years 1 to 9999.
 FIRST_TIME, LAST_TIME = -62_135_337_600, 253_402_084_799
+# The first second of the year 1 and the last of the year 9999.
+YEAR_1, YEAR_9999_END = -62_135_596_800, 253_402_300_799
 
 
 def epoch_to_timestamp(ts: Column) -> Column:
@@ -39,3 +41,9 @@ def review_week(ts: Column) -> Column:
 def review_hour(ts: Column) -> Column:
     """Hour of the day (0 to 23, UTC) of ``ts``."""
     return F.floor(F.pmod(ts, F.lit(SECONDS_PER_DAY)) / F.lit(3600)).cast("int")
+
+
+def calendar_year(ts: Column) -> Column:
+    """Year (UTC) of ``ts``; null outside the years 1 to 9999."""
+    dated = F.when(ts.between(YEAR_1, YEAR_9999_END), ts)
+    return F.year(F.date_from_unix_date(F.floor(dated / F.lit(SECONDS_PER_DAY)).cast("int")))

@@ -30,6 +30,14 @@ def histogram_bins(df: DataFrame, value: str, bins: int, group: str | None = Non
     return binned.groupBy(*keys, "bin_center").agg(F.count(F.lit(1)).alias("n"))
 
 
+def within_limits(series: DataFrame, limits: dict[str, tuple[float, float]], y: str = "y", group: str = "series") -> DataFrame:
+    """Points whose ``y`` lies inside the limits (ends included) of their series; other series stay whole."""
+    keep = F.lit(True)
+    for name, (low, high) in limits.items():
+        keep = keep & ((F.col(group) != name) | F.col(y).between(low, high))
+    return series.filter(keep)
+
+
 def loess(series: DataFrame, x: str = "x", y: str = "y", group: str = "series", span: float = 0.75) -> DataFrame:
     """Local quadratic regression (tricube weights) at every point of each series.
 

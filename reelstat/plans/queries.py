@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.operators import catalog, clean, distributions, enrich, evaluation, profile, splits, stability
+from reelstat.operators import catalog, clean, distributions, enrich, evaluation, figures, profile, splits, stability
 from reelstat.operators.effects import rmse, run_ladder
 from reelstat.plans.context import job_for
 
@@ -278,6 +278,39 @@ def user_summary(spark: SparkSession, folder: str) -> DataFrame:
     return profile.user_summary(job.ratings(), job.user_factors())
 
 
+def report_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """The figures of the data description as printed text: thousands separators, rounding, percentages."""
+    size = dataset_profile(spark, folder).first()
+    movies, users = movie_activity(spark, folder).first(), user_activity(spark, folder).first()
+    bands = {r["kind"]: r for r in mean_band_share(spark, folder).collect()}
+    stars, tags = star_share(spark, folder).first(), tag_totals(spark, folder).first()
+    title = most_rated_title(spark, folder).agg(F.max("n")).first()[0]
+    total = job_for(spark, folder).ratings().agg(F.sum("rating")).first()[0]
+    n, n_movies, n_users = size["n_ratings"], size["n_movies"], size["n_users"]
+    rows = [(f"dataset_profile.{c}", figures.count_text(size[c])) for c in ("n_ratings", "n_movies", "n_users", "matrix_cells")]
+    rows += [
+        ("movie_activity.rated_once", figures.count_text(movies["rated_once"])),
+        ("movie_activity.below_mean", figures.count_text(movies["below_mean"])),
+        ("user_activity.max_per_user", figures.count_text(users["max_per_user"])),
+        ("user_activity.users_below_low", figures.count_text(users["users_below_low"])),
+        ("most_rated_title.n", figures.count_text(title)),
+        ("tag_totals.sum_tag_movies", figures.count_text(tags["sum_tag_movies"])),
+        ("movie_activity.mean_per_movie", figures.ratio_text(n, n_movies)),
+        ("user_activity.mean_per_user", figures.ratio_text(n, n_users)),
+        ("rating_summary.mean_rating", figures.ratio_text(total, n, 3, trim=True)),
+        ("star_share.whole_share", figures.share_text(stars["whole_share"], n, 1)),
+        ("star_share.half_share", figures.share_text(stars["half_share"], n, 1)),
+        ("movie_activity.below_mean_share", figures.share_text(movies["below_mean_share"], n_movies)),
+        ("user_activity.share_above_mean", figures.share_text(users["share_above_mean"], n_users)),
+        ("user_activity.share_in_band", figures.share_text(users["share_in_band"], n_users)),
+        ("top_tags_share.share", figures.share_text(top_tags_share(spark, folder).first()["share"], tags["exploded_rows"])),
+    ]
+    for kind, whole in (("movie", n_movies), ("user", n_users)):
+        rows.append((f"mean_band_share.{kind}.in_band", figures.count_text(bands[kind]["in_band"])))
+        rows.append((f"mean_band_share.{kind}.share", figures.ratio_text(bands[kind]["in_band"], whole, percent=True)))
+    return spark.createDataFrame(rows, "figure string, value string")
+
+
 # ---------------------------------------------------------------------------
 # Distributions
 
@@ -334,6 +367,16 @@ def loess_trend(spark: SparkSession, folder: str) -> DataFrame:
     return _loess(spark, folder).select("series", "x", "y", "fitted")
 
 
+# The value ranges that the trend charts show.
+CHART_LIMITS = {"year": (3.2, 4.2), "week": (3.0, 4.5), "hour": (3.45, 3.55)}
+
+
+def loess_within_limits(spark: SparkSession, folder: str) -> DataFrame:
+    """The smooths as charts draw them: points outside the chart's value range are dropped first."""
+    shown = distributions.within_limits(_trend_series(spark, folder), CHART_LIMITS)
+    return distributions.loess(shown).select("series", "x", "y", "fitted")
+
+
 def loess_band(spark: SparkSession, folder: str) -> DataFrame:
     """Pointwise 95% band around the local quadratic smooth of each trend series."""
     return distributions.loess_band(_loess(spark, folder))
