@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from reelstat.operators.profile import attach_scalars
 
 
-def approx_distinct(df: DataFrame, key: str = "movie_id", value: str = "user_id", rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ``value`` per ``key``.
+def approx_distinct(df: DataFrame, key: str = "movie_id", value: str = "user_id", log_buckets: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct ``value`` per ``key``.
 
-    With a relative standard deviation of 1%, a 5% error is five standard
-    deviations; small groups are counted exactly by the sparse encoding.
+    With 2^14 buckets the relative standard deviation is 0.65%, so a 5% error
+    is more than seven of them.  Small groups are kept as lists of hashes:
+    they take little memory and are all but exact.
     """
-    return df.groupBy(key).agg(F.approx_count_distinct(value, rsd).cast("double").alias("approx_users"))
+    sketch = F.hll_sketch_agg(value, log_buckets)
+    return df.groupBy(key).agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_users"))
 
 
 def approx_quartiles(df: DataFrame, key: str = "movie_id", value: str = "rating", accuracy: int = 10000) -> DataFrame:
