@@ -312,7 +312,7 @@ def joint_effects(
         mu = train.agg(F.avg("rating")).first()[0]
     base = store(train.select(a, b, (F.col("rating") - F.lit(mu)).alias("y")), "joint_base")
     parts = int(base.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    base = base.repartition(parts, b).persist(StorageLevel.DISK_ONLY)
+    base = base.repartition(parts, b).sortWithinPartitions(b).persist(StorageLevel.DISK_ONLY)
     sides = {k: store(base.select(k).distinct().withColumn("effect", F.lit(0.0)), f"joint_{k}_0") for k in keys}
     rows = {k: sides[k].count() for k in keys}
 

@@ -154,3 +154,34 @@ def test_joint_effects_cut_short_are_an_error(spark):
     train = spark.createDataFrame([(u, m, float(1 + (u * m) % 5)) for u in range(8) for m in range(6)], "user_id long, movie_id long, rating double")
     with pytest.raises(RuntimeError, match="minimiser"):
         joint_effects(train, 4.8, max_iter=2)
+
+
+def test_joint_rounds_move_no_rating_rows(spark, scratch):
+    """With joins by shuffle, only partial sums and effect tables cross the network in a round."""
+    plans = []
+
+    def store(df, name):
+        if name in ("joint_a_2", "joint_b_2"):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        df.write.parquet(f"{scratch}/{name}")
+        return spark.read.parquet(f"{scratch}/{name}")
+
+    rows = [(u, m, float(1 + (u * m) % 5)) for u in range(200) for m in range(5)]
+    train = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    # Room to broadcast the five movie effects, but not the 200 user effects.
+    settings = {"reelstat.broadcast.maxBytes": "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joint_effects(train, 4.8, store)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert len(plans) == 2
+    for plan in plans:
+        lines = [line.strip(" :+-") for line in plan.splitlines()]
+        for i, line in enumerate(lines):
+            if line.startswith("Exchange") and "ENSURE_REQUIREMENTS" in line:
+                source = next(l for l in lines[i + 1 :] if not l.startswith(("Project", "Filter")))
+                assert source.startswith(("HashAggregate", "FileScan"))
