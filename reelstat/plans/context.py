@@ -177,3 +177,9 @@ def job_for(spark: SparkSession, folder: str) -> RatingsJob:
         if key not in _JOBS:
             _JOBS[key] = RatingsJob(spark, folder)
         return _JOBS[key]
+
+
+def refresh(spark: SparkSession, folder: str) -> None:
+    """Forget the derived tables of ``folder``, so that later jobs read its current data."""
+    with _LOCK:
+        _JOBS.pop((id(spark), spark.sparkContext.applicationId, folder.rstrip("/")), None)
