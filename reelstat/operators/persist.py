@@ -44,17 +44,23 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
-def _row_width(schema: T.StructType) -> int:
-    width = 16
-    for field in schema.fields:
-        dt = field.dataType
-        if isinstance(dt, (T.StringType, T.BinaryType)):
-            width += 48
-        elif isinstance(dt, T.ArrayType):
-            width += 16 + 8 * 32
-        else:
-            width += 8
-    return width
+def _least_width(schema: T.StructType) -> int:
+    """Bytes of a row whose texts and arrays are empty."""
+    return 16 + sum(24 if isinstance(f.dataType, (T.StringType, T.BinaryType, T.ArrayType)) else 8 for f in schema.fields)
+
+
+def _content_bytes(table: DataFrame) -> int:
+    """Bytes that the texts and arrays of ``table`` hold."""
+    sizes = []
+    for field in table.schema.fields:
+        column = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            sizes.append(F.octet_length(column))
+        elif isinstance(field.dataType, T.ArrayType):
+            sizes.append(8 * F.size(column) + F.octet_length(F.to_json(column)))
+    if not sizes:
+        return 0
+    return table.agg(F.sum(sum((F.coalesce(size, F.lit(0)) for size in sizes), F.lit(0)).cast("long"))).first()[0] or 0
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -64,12 +70,15 @@ def broadcast_limit(spark: SparkSession) -> int:
 def fits_broadcast(table: DataFrame, rows: int | None = None) -> bool:
     """Whether ``table`` is small enough to ship to every executor.
 
-    The estimate is the exact row count times a per-row width taken from the
-    schema; call it on written tables, where counting reads only metadata.
+    The size is the exact row count times the width of fixed columns, plus the
+    measured bytes of texts and arrays, which are read only if the rest fits.
+    Call it on written tables, where counting reads only metadata.
     """
     if rows is None:
         rows = table.count()
-    return rows * _row_width(table.schema) <= broadcast_limit(table.sparkSession)
+    limit = broadcast_limit(table.sparkSession)
+    fixed = rows * _least_width(table.schema)
+    return fixed <= limit and fixed + _content_bytes(table) <= limit
 
 
 def sized(table: DataFrame, rows: int | None = None) -> DataFrame:
