@@ -106,18 +106,31 @@ def mf_train(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def hybrid_score(spark: SparkSession, folder: str) -> dict:
+def hybrid_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Test rows with the prediction of the shrunken effects and that of the hybrid (written)."""
     job = job_for(spark, folder)
 
     def build():
         users, movies = _factors(spark, folder, _residuals(spark, folder), "dev")
         base = job.regularized(REG_LAMBDA).predictions().select("user_id", "movie_id", "rating", "prediction")
-        scored = factorization.score_pairs(base, users, movies)
-        hybrid = scored.withColumn("prediction", F.col("prediction") + F.coalesce(F.col("mf"), F.lit(0.0)))
-        row = rmse(hybrid).first()
+        scored = factorization.score_pairs(base, users, movies).select(
+            "user_id",
+            "movie_id",
+            "rating",
+            F.col("prediction").alias("effects"),
+            (F.col("prediction") + F.coalesce(F.col("mf"), F.lit(0.0))).alias("hybrid"),
+        )
+        return job.store(scored, "hybrid_predictions")
+
+    return job.memo("hybrid_predictions", build)
+
+
+def hybrid_score(spark: SparkSession, folder: str) -> dict:
+    def build():
+        row = rmse(hybrid_predictions(spark, folder).withColumnRenamed("hybrid", "prediction")).first()
         return {"rmse": row["rmse"], "n_scored": row["n_scored"]}
 
-    return job.memo("hybrid", build)
+    return job_for(spark, folder).memo("hybrid", build)
 
 
 def hybrid_predict(spark: SparkSession, folder: str) -> DataFrame:

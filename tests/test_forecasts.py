@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from reelstat.operators import backtest, figures
+from reelstat.operators import backtest, blend, figures
 from reelstat.operators.distributions import loess, within_limits
 from reelstat.operators.effects import fit_additive
 from reelstat.operators.factorization import similar_movies
@@ -112,6 +112,46 @@ def test_forest_scores_every_test_row_better_than_the_mean(spark, sf01):
     assert forest["n_scored"] == mean["n_scored"] and forest["rmse"] < mean["rmse"]
 
 
+def test_slope_one_matches_a_loop_over_movie_pairs(spark, sf001):
+    rows = queries.dedupe_ratings(spark, sf001).toPandas()
+    rows = rows.merge(queries.hash_split(spark, sf001).toPandas(), on=["user_id", "movie_id"])
+    train, test = rows[rows["split"] == "train"], rows[rows["split"] == "test"]
+    table = train.pivot(index="user_id", columns="movie_id", values="rating")
+    seen, values = table.notna().to_numpy(float), table.fillna(0).to_numpy()
+    both = seen.T @ seen
+    sums = values.T @ seen - seen.T @ values
+    users, movies = ({k: i for i, k in enumerate(index)} for index in (table.index, table.columns))
+    got = {(r["user_id"], r["movie_id"]): r for r in forecast_jobs.slope_one(spark, sf001).collect()}
+    assert len(got) == len(test)
+    for r in test.itertuples():
+        u, i = users[r.user_id], movies[r.movie_id]
+        weights = both[i] * seen[u]
+        mine = got[r.user_id, r.movie_id]
+        assert mine["rating"] == r.rating
+        if weights.sum():
+            want = (seen[u] @ sums[i] + weights @ values[u]) / weights.sum()
+            assert mine["prediction"] == pytest.approx(want, rel=1e-9)
+        else:
+            assert mine["prediction"] is None
+
+
+def test_blend_is_the_best_on_the_rows_it_was_fitted_on(spark, sf001):
+    got = {(r["part"], r["method"]): r for r in forecast_jobs.blend_models(spark, sf001).collect()}
+    assert len(got) == 8
+    n_test = queries.hash_split(spark, sf001).filter("split = 'test'").count()
+    for method in ("regularized movie+user", "hybrid", "slope one", "blend"):
+        assert got["fit", "blend"]["rmse"] <= got["fit", method]["rmse"] + 1e-12
+        assert got["fit", method]["n_scored"] + got["score", method]["n_scored"] == n_test
+
+
+def test_blend_weights(spark):
+    rows = spark.createDataFrame([(1.0, 2.0, 5.0), (2.0, 1.0, 4.0), (3.0, 3.0, 9.0)], "a double, b double, rating double")
+    assert blend.blend_weights(rows, ["a", "b"]) == pytest.approx([1.0, 2.0])
+    same = rows.selectExpr("a", "a as b", "2 * a as rating")
+    assert blend.blend_weights(same, ["a", "b"]) == pytest.approx([1.0, 1.0])
+    assert blend.blend_weights(rows.limit(0), ["a", "b"]) == [0.5, 0.5]
+
+
 def test_points_outside_the_limits_do_not_move_the_smooth(spark):
     points = [("a", float(i), 3.0 + 0.01 * i * i) for i in range(12)]
     schema = "series string, x double, y double"
