@@ -23,8 +23,11 @@ from reelstat.llm.components import connected_components
 from reelstat.llm.shingles import mix, shingle_sets
 from reelstat.operators.persist import new_run_dir, sized, write_table
 
-BANDS = 40
-BAND_ROWS = 5
+# Steep bands: a pair at the least similarity is missed with probability 1e-5,
+# one of 20% similarity becomes a candidate with 1e-3, so that clusters of
+# candidates don't grow together in a large corpus.
+BANDS = 80
+BAND_ROWS = 7
 UNIVERSE = 1 << 20
 SIMILARITY_PERCENT = 75
 #: Shingles that one verification group may hold; larger clusters are split.
@@ -48,7 +51,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     """All MinHash coordinates of a non-empty set of 64-bit shingle hashes."""
     place, windows = _permutations()
     at = place[(shingles & np.uint64(UNIVERSE - 1)).astype(np.int64)]
-    parts = [windows[at[i : i + 2048]].min(axis=0) for i in range(0, len(at), 2048)]
+    parts = [windows[at[i : i + 256]].min(axis=0) for i in range(0, len(at), 256)]
     return functools.reduce(np.minimum, parts)
 
 
