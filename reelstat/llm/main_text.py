@@ -1,9 +1,9 @@
 """Main text of web pages by host consensus.
 
 Pages of one host share a template.  Every page's containers are scored by the
-text they hold, each page votes for the generalised tag-class path of its best
-one, the votes are counted per host, and the text is then taken from the
-container at the host's winning path.
+text they hold, each page votes for the generalised tag-class path of the one
+that holds its whole article, the votes are counted per host, and the text is
+then taken from the container at the host's winning path.
 """
 
 from __future__ import annotations
@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from reelstat.operators.persist import new_run_dir, sized, write_table
 
-#: Share of a page's text that its main container holds at least.
+#: Share of a page's text from which a container is at the core of the article.
 MAIN_SHARE = 0.6
+#: Share from which text beside the core belongs to the article even without a heading.
+BESIDE_SHARE = 0.05
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CONTAINERS = frozenset("html body main article section div table tbody tr td center".split())
@@ -34,25 +36,28 @@ _ASIDE_WORDS = frozenset(
     "sponsored promo banner cookie cookies consent notice alert popup modal overlay comment comments respond reply replies disqus share sharing "
     "social related recommended newsletter subscribe signup login search form pagination pager toolbar".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _WHOLE_PAGE = frozenset(("html", "body", "main", "article"))
 _NAME_PARTS = re.compile(r"[a-z]+")
 _DIGITS = re.compile(r"\d+")
 
 
 class _Blocks(HTMLParser):
-    """Reads a page into text blocks, each with the path of its container."""
+    """Reads a page into text blocks, each with the path of its container and whether it is a heading."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, str]] = []
+        self.blocks: list[tuple[str, str, bool]] = []
         self._text: list[str] = []
+        self._heading = False
         self._open: list[tuple[str, str, bool]] = [("", "", False)]
 
     def _end_block(self) -> None:
         text = " ".join("".join(self._text).split())
         self._text = []
         if text:
-            self.blocks.append((self._open[-1][1], text))
+            self.blocks.append((self._open[-1][1], text, self._heading))
+        self._heading = False
 
     def handle_starttag(self, tag, attrs):
         if tag in _VOID:
@@ -77,6 +82,8 @@ class _Blocks(HTMLParser):
             self._end_block()
         if skip:
             self._open.append((tag, path, True))
+        elif tag in _HEADINGS:
+            self._heading = True
         elif tag in _CONTAINERS:
             label = ".".join([tag, *sorted(_DIGITS.sub("#", names.get("class", "")).split())])
             self._open.append((tag, f"{path}/{label}", False))
@@ -100,27 +107,56 @@ class _Blocks(HTMLParser):
         self._end_block()
 
 
-def text_blocks(html: str) -> list[tuple[str, str]]:
-    """(container path, text) of the blocks of a page that may belong to its article, in page order."""
+def text_blocks(html: str) -> list[tuple[str, str, bool]]:
+    """(container path, text, is a heading) of the blocks of a page that may belong to its article, in page order."""
     page = _Blocks()
     page.feed(html)
     page.close()
     return page.blocks
 
 
-def main_container(blocks: list[tuple[str, str]]) -> str | None:
-    """The deepest container that holds ``MAIN_SHARE`` of the text of ``blocks``."""
+def _holds(path: str, own: str) -> bool:
+    return own == path or own.startswith(path + "/")
+
+
+def _whole_element(path: str) -> str:
+    """The article element around ``path``, else its main element, else what holds its outermost table."""
+    steps = path.split("/")
+    tags = [step.partition(".")[0] for step in steps]
+    for tag in ("article", "main"):
+        if tag in tags:
+            return "/".join(steps[: tags.index(tag) + 1])
+    return "/".join(steps[: tags.index("table") + 1]) if "table" in tags else path
+
+
+def main_container(blocks: list[tuple[str, str, bool]]) -> str | None:
+    """The container that holds the whole article of ``blocks``.
+
+    The search starts at the deepest container with ``MAIN_SHARE`` of the text
+    and climbs as long as article text lies beside it: text that an outer
+    container holds itself, headings, or ``BESIDE_SHARE`` of the text.
+    """
     held: dict[str, int] = {}
-    for path, text in blocks:
+    for path, text, _ in blocks:
         while path:
             held[path] = held.get(path, 0) + len(text)
             path = path.rpartition("/")[0]
-    enough = MAIN_SHARE * sum(len(text) for _, text in blocks)
-    return max((p for p, n in held.items() if n >= enough), key=lambda p: (p.count("/"), held[p], p), default=None)
+    total = sum(len(text) for _, text, _ in blocks)
+    core = max((p for p, n in held.items() if n >= MAIN_SHARE * total), key=lambda p: (p.count("/"), held[p], p), default=None)
+    if core is None:
+        return None
+    whole = outer = _whole_element(core)
+    while outer := outer.rpartition("/")[0]:
+        if held[outer] > held[whole] and (
+            held[outer] - held[whole] >= BESIDE_SHARE * total
+            or any((heading or own == outer) and _holds(outer, own) and not _holds(whole, own) for own, _, heading in blocks)
+        ):
+            whole = outer
+    return whole
 
 
-def _inside(blocks: list[tuple[str, str]], path: str) -> list[str]:
-    return [text for own, text in blocks if own == path or own.startswith(path + "/")]
+def _inside(blocks: list[tuple[str, str, bool]], path: str) -> list[str]:
+    return [text for own, text, _ in blocks if _holds(path, own)]
 
 
 def page_text(html: str, host_path: str | None) -> str:
@@ -133,7 +169,7 @@ def page_text(html: str, host_path: str | None) -> str:
     found = _inside(blocks, host_path) if host_path else []
     if not found:
         own = main_container(blocks)
-        found = _inside(blocks, own) if own else [text for _, text in blocks]
+        found = _inside(blocks, own) if own else [text for _, text, _ in blocks]
     return "\n".join(found)
 
 
