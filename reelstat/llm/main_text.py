@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,92 +28,159 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _CONTAINERS = frozenset("html body main article section div table tbody tr td center".split())
 _TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd pre blockquote figure figcaption address th thead tfoot caption hr".split())
 _NEVER_TEXT = frozenset(
-    "head title script style noscript template svg math canvas nav header footer aside form button select textarea iframe object audio video dialog menu".split()
+    "head title script style noscript template svg math canvas nav header footer aside button select textarea iframe object audio video dialog menu".split()
 )
 _ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar".split())
-# Parts of class names and ids that mark what isn't the article.
+_IN_HEAD = frozenset("title meta link style script noscript template base".split())
+# Parts of class names and ids that mark what isn't the article, unless they name its wrapper.
 _ASIDE_WORDS = frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs header masthead footer sidebar aside widget ad ads advert adverts advertisement sponsor "
     "sponsored promo banner cookie cookies consent notice alert popup modal overlay comment comments respond reply replies disqus share sharing "
     "social related recommended newsletter subscribe signup login search form pagination pager toolbar".split()
 )
+# Discussions can be longer than the article they follow.
+_REPLY_WORDS = frozenset("comment comments respond reply replies disqus".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _WHOLE_PAGE = frozenset(("html", "body", "main", "article"))
 _NAME_PARTS = re.compile(r"[a-z]+")
 _DIGITS = re.compile(r"\d+")
 
 
+def _in_article(path: str) -> bool:
+    return "/article" in path or "/main" in path
+
+
+class _Marked:
+    """An element that looks like no part of the article, and what it holds."""
+
+    def __init__(self, path: str, replies: bool):
+        self.inside = _in_article(path)
+        self.replies = replies
+        self.has_main = self.has_article = False
+        self.n_chars = 0
+
+
+class _Open(NamedTuple):
+    tag: str
+    path: str
+    skipped: bool
+    marked: tuple[_Marked, ...]
+
+
 class _Blocks(HTMLParser):
     """Reads a page into text blocks, each with the path of its container and whether it is a heading."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, str, bool]] = []
+        self._found: list[tuple[str, str, bool, tuple[_Marked, ...]]] = []
         self._text: list[str] = []
         self._heading = False
-        self._open: list[tuple[str, str, bool]] = [("", "", False)]
+        self._open = [_Open("", "", False, ())]
 
     def _end_block(self) -> None:
         text = " ".join("".join(self._text).split())
         self._text = []
         if text:
-            self.blocks.append((self._open[-1][1], text, self._heading))
+            inner = self._open[-1]
+            self._found.append((inner.path, text, self._heading, inner.marked))
+            for marked in inner.marked:
+                marked.n_chars += len(text)
         self._heading = False
 
+    def _end_head(self, tag: str) -> None:
+        """Closes a head without end tag before what can't stand in it."""
+        if tag == "body":
+            at = next((i for i, element in enumerate(self._open) if element.tag == "head"), None)
+            if at is not None:
+                del self._open[at:]
+        elif self._open[-1].tag == "head" and tag not in _IN_HEAD:
+            self._open.pop()
+
     def handle_starttag(self, tag, attrs):
+        self._end_head(tag)
         if tag in _VOID:
             if tag == "br":
                 self._text.append(" ")
             elif tag == "hr":
                 self._end_block()
             return
-        _, path, skipped = self._open[-1]
+        block = tag in _CONTAINERS or tag in _TEXT_BLOCKS
+        if block and self._open[-1].tag == "p":
+            self._end_block()
+            self._open.pop()
+        _, path, skipped, marked = self._open[-1]
         if skipped:
-            if self._open[-1][0] == tag == "p":
-                self._open.pop()
-                return self.handle_starttag(tag, attrs)
-            self._open.append((tag, path, True))
+            self._open.append(_Open(tag, path, True, marked))
             return
-        block = tag in _CONTAINERS or tag in _TEXT_BLOCKS
         names = {k: (v or "").lower() for k, v in attrs if k in ("class", "id", "role", "hidden")}
         skip = tag in _NEVER_TEXT or "hidden" in names or names.get("role") in _ROLES
-        if names and not skip and tag not in _WHOLE_PAGE:
-            skip = not _ASIDE_WORDS.isdisjoint(_NAME_PARTS.findall(f"{names.get('class', '')} {names.get('id', '')}"))
-        if block or tag in _NEVER_TEXT:
+        words = set(_NAME_PARTS.findall(f"{names.get('class', '')} {names.get('id', '')}")) if names else set()
+        aside = tag == "form" or not _ASIDE_WORDS.isdisjoint(words)
+        if block or aside or tag in _NEVER_TEXT:
             self._end_block()
         if skip:
-            self._open.append((tag, path, True))
-        elif tag in _HEADINGS:
+            self._open.append(_Open(tag, path, True, marked))
+            return
+        if tag in _WHOLE_PAGE:
+            for outer in marked:
+                outer.has_main |= tag == "main"
+                outer.has_article |= tag == "article" and not aside
+        elif aside:
+            marked = (*marked, _Marked(path, not _REPLY_WORDS.isdisjoint(words)))
+        if tag in _HEADINGS:
             self._heading = True
-        elif tag in _CONTAINERS:
+        if tag in _CONTAINERS:
             label = ".".join([tag, *sorted(_DIGITS.sub("#", names.get("class", "")).split())])
-            self._open.append((tag, f"{path}/{label}", False))
+            path = f"{path}/{label}"
+        if tag in _CONTAINERS or marked:
+            self._open.append(_Open(tag, path, False, marked))
 
     def handle_endtag(self, tag):
         for at in range(len(self._open) - 1, 0, -1):
-            if self._open[at][0] == tag:
-                if not self._open[at][2]:
+            element = self._open[at]
+            if element.tag == tag:
+                if not element.skipped and (tag in _CONTAINERS or tag in _TEXT_BLOCKS or element.marked != self._open[at - 1].marked):
                     self._end_block()
                 del self._open[at:]
                 return
-        if tag in _TEXT_BLOCKS and not self._open[-1][2]:
+        if tag in _TEXT_BLOCKS and not self._open[-1].skipped:
             self._end_block()
 
     def handle_data(self, data):
-        if not self._open[-1][2]:
+        if self._open[-1].tag == "head" and data.strip():
+            self._open.pop()
+        if not self._open[-1].skipped:
             self._text.append(data)
 
     def close(self):
         super().close()
         self._end_block()
 
+    def blocks(self) -> list[tuple[str, str, bool]]:
+        """The blocks outside marked elements, and in those that turn out to wrap the article."""
+        total = sum(len(text) for _, text, _, _ in self._found)
+        in_article = sum(len(text) for path, text, _, _ in self._found if _in_article(path))
+        free = [(path, len(text)) for path, text, _, marked in self._found if not marked]
+        n_free = sum(n for _, n in free)
+        free_article = any("/article" in path for path, _ in free)
+        free_main = any(_in_article(path) for path, _ in free)
+
+        def wraps(element: _Marked) -> bool:
+            if element.has_main or element.has_article and not free_article:
+                return True
+            if free_main and not element.inside:
+                return False
+            return n_free == 0 if element.replies else 2 * element.n_chars > (in_article if element.inside else total)
+
+        return [(path, text, heading) for path, text, heading, marked in self._found if all(map(wraps, marked))]
+
 
 def text_blocks(html: str) -> list[tuple[str, str, bool]]:
     """(container path, text, is a heading) of the blocks of a page that may belong to its article, in page order."""
     page = _Blocks()
     page.feed(html)
     page.close()
-    return page.blocks
+    return page.blocks()
 
 
 def _holds(path: str, own: str) -> bool:
