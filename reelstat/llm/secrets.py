@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ("assign", "access", "hex", "password")
-#: Powers of ten of guesses from which a value counts as a password.
-LEAST_COST = 10.0
+#: Powers of ten of guesses from which a value counts as a password; eight random characters cost 8.
+LEAST_COST = 7.5
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ASSIGN_WORDS = ("passw", "secret", "token", "api")
@@ -52,6 +52,8 @@ _STEPS = {pair for row in _WALKS for pair in (*zip(row, row[1:]), *zip(row[1:],
 _DATE = re.compile(r"(?:19|20)\d\d(?:([-/.]?)[01]?\d\1[0-3]?\d)?|[0-3]?\d([-/.])[01]?\d\2(?:19|20)?\d\d")
 _SPOKEN = re.compile(r"(?=[^aeiouy]*[aeiouy])(?:[aeiouy]{1,3}|[^\W\d_aeiouy]{1,3}(?![^\W\d_aeiouy])){3,}")
 _REPEAT = re.compile(r"(.{1,8}?)\1+", re.S)
+# What masking leaves in place of a value.
+_MASKS = frozenset(f"[{kind}]" for kind in KINDS)
 
 
 class Span(NamedTuple):
@@ -67,7 +69,8 @@ def guess_cost(value: str) -> float:
     """Powers of ten of guesses for the cheapest way to cut ``value`` into parts.
 
     A brute-force character costs a factor of ten, and every part after the
-    first doubles the guesses, for the ways to combine parts.
+    first doubles the guesses, for the ways to combine parts.  A pronounceable
+    run costs as much as a rare word, and more when it is longer than a word.
     """
     lower = value.lower()
     plain = lower.translate(_LOOKALIKES)
@@ -87,17 +90,33 @@ def guess_cost(value: str) -> float:
                 own = value[begin : begin + length]
                 cost = math.log10(rank + 1) + 0.5 * (own != own.lower()) + 0.5 * (lower[begin : begin + length] != plain[begin : begin + length])
                 best[begin + length] = min(best[begin + length], best[begin] + join + cost)
-        for pattern, cost in ((_DATE, math.log10(366 * 150)), (_SPOKEN, 6.0)):
-            found = pattern.match(lower, begin)
-            if found:
-                best[found.end()] = min(best[found.end()], best[begin] + join + cost)
-        found = _REPEAT.match(value, begin)
+        found = _DATE.match(lower, begin)
+        if found:
+            best[found.end()] = min(best[found.end()], best[begin] + join + math.log10(366 * 150))
+        found = _SPOKEN.match(lower, begin)
         if found:
+            cost = max(6.0, 0.5 * (found.end() - begin))
+            best[found.end()] = min(best[found.end()], best[begin] + join + cost)
+        found = _REPEAT.match(value, begin)
+        if found and len(found[0]) > 2:
             unit, times = len(found[1]), len(found[0]) // len(found[1])
             best[found.end()] = min(best[found.end()], best[begin] + join + unit + math.log10(times))
     return best[-1]
 
 
+def _password(value: str) -> str:
+    """``value`` without the punctuation of the text around it, or nothing if it is easily guessed.
+
+    Punctuation after a word ends a sentence; elsewhere it counts as part of
+    the value where the value would be too short without it.
+    """
+    word = value.rstrip(".,;:!?)")
+    if word in _MASKS:
+        return ""
+    ways = (word,) if _SPOKEN.fullmatch(word.lower()) else (value.rstrip(".,;:)"), value)
+    return next((way for way in ways if guess_cost(way) >= LEAST_COST), "")
+
+
 def find_secrets(text: str) -> list[Span]:
     """All spans of a text, by start and then in the order of ``KINDS``."""
     lower = text.lower()
@@ -110,9 +129,9 @@ def find_secrets(text: str) -> list[Span]:
     if any(word in lower for word in _CONTEXT_WORDS):
         known = list(spans)
         for match in _CONTEXT.finditer(text):
-            start, end = match.span(match.lastindex)
-            end = start + len(text[start:end].rstrip(".,;:!?)"))
-            if not any(s.start < end and start < s.end for s in known) and guess_cost(text[start:end]) >= LEAST_COST:
+            start = match.start(match.lastindex)
+            end = start + len(_password(match[match.lastindex]))
+            if start < end and not any(s.start < end and start < s.end for s in known):
                 spans.append(Span(start, 3, end, start))
     return sorted(spans)
 
