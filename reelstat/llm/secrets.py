@@ -1,10 +1,11 @@
 """Secrets in texts: fixed token shapes, and passwords judged by guessing cost.
 
 Assignments of long values, access keys and long hexadecimal runs are found by
-their shape.  Values in a credential context that have no such shape are
-judged by how many guesses an attacker would need: dynamic programming cuts a
-value into words, dates, repeats, keyboard walks and brute-force spans at the
-least total cost, and values that stay expensive are reported as passwords.
+their shape.  Values in a credential context that have no such shape, or reach
+beyond it, are judged by how many guesses an attacker would need: dynamic
+programming cuts a value into words, dates, repeats, keyboard walks and
+brute-force spans at the least total cost, and values that stay expensive are
+reported as passwords.
 """
 
 from __future__ import annotations
@@ -131,7 +132,7 @@ def find_secrets(text: str) -> list[Span]:
         for match in _CONTEXT.finditer(text):
             start = match.start(match.lastindex)
             end = start + len(_password(match[match.lastindex]))
-            if start < end and not any(s.start < end and start < s.end for s in known):
+            if start < end and not any(s.secret <= start and end <= s.end for s in known):
                 spans.append(Span(start, 3, end, start))
     return sorted(spans)
 
@@ -165,7 +166,10 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
 
 
 def masked(text: str) -> str:
-    """The text with the confidential part of every find replaced by its kind in brackets."""
+    """The text with the confidential part of every find replaced by its kind in brackets.
+
+    Overlapping finds are replaced as one, by the kind of the first.
+    """
     out, at = [], 0
     for span in sorted(find_secrets(text), key=lambda s: s.secret):
         if span.end > at:
