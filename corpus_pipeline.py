@@ -8,6 +8,8 @@ before the next one reads it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +18,26 @@ from reelstat.operators.persist import new_run_dir, sized, write_table
 from reelstat.sources.tables import read_table
 
 
-def _without(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """``docs`` without those whose doc_id was judged as not kept; rows without doc_id stay."""
-    dropped = write_table(judged.filter("not kept").select("doc_id").distinct(), new_run_dir(docs.sparkSession, "dropped"))
-    return docs.join(sized(dropped), "doc_id", "left_anti")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with _row_key: the doc_id, or where rows share it, a hash of doc_id and text.
+
+    Of rows that repeat both, one stays; rows without doc_id all stay and have no key.
+    """
+    ids = docs.filter("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n")).filter("n > 1")
+    shared = sized(write_table(ids.select("doc_id"), new_run_dir(docs.sparkSession, "shared")))
+    single = docs.join(shared, "doc_id", "left_anti").withColumn("_row_key", F.col("doc_id").cast("long"))
+    own = F.shiftrightunsigned(F.xxhash64("doc_id", F.sha2("text", 256)), 1)
+    several = docs.join(shared, "doc_id", "left_semi").withColumn("_row_key", own).dropDuplicates(["_row_key"])
+    return single.unionByName(several)
+
+
+def _kept(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` without the rows that ``judge`` doesn't keep; rows without doc_id stay."""
+    rows = _keyed(docs)
+    judged = judge(rows.select(F.col("_row_key").alias("doc_id"), "text"))
+    dropped = judged.filter("not kept").select(F.col("doc_id").alias("_row_key")).distinct()
+    dropped = write_table(dropped, new_run_dir(docs.sparkSession, "dropped"))
+    return rows.join(sized(dropped), "_row_key", "left_anti").select(*docs.columns)
 
 
 def accept_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,12 +48,12 @@ def accept_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group with equal texts."""
-    return _without(docs, exact_duplicates.exact_duplicates(docs))
+    return _kept(docs, exact_duplicates.exact_duplicates)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each component of near duplicates."""
-    return _without(docs, near_duplicates.near_duplicates(docs))
+    return _kept(docs, near_duplicates.near_duplicates)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -25,6 +25,15 @@ def test_stages_over_the_documents(spark, sf01, scratch):
     assert len(ends) == before and set(ends) == {1}
 
 
+def test_copies_are_dropped_by_row(spark, sf001):
+    """Made-up rows: one delivered twice, and an id with a copy of another document and a text of its own."""
+    copied, near = " ".join(f"word{i}" for i in range(200)), " ".join(f"word{i}" for i in range(199))
+    own, twice = copied.replace("word", "own"), copied.replace("word", "twice")
+    for stage, copy in ((corpus_pipeline.drop_exact_copies, copied), (corpus_pipeline.drop_near_copies, near)):
+        docs = spark.createDataFrame([(1, copied), (2, copy), (2, own), (3, twice), (3, twice)], "doc_id long, text string")
+        assert sorted(map(tuple, stage(spark, docs, sf001).collect())) == [(1, copied), (2, own), (3, twice)]
+
+
 def test_stages_on_odd_rows(spark, sf001, odd_documents, no_documents, scratch):
     for kind, docs in (("odd", odd_documents), ("none", no_documents)):
         for number, (_, stage) in enumerate(corpus_pipeline.STAGES):
