@@ -6,6 +6,7 @@ from the folder that the environment variable TOKENIZER_DIR names.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelstat.llm import (
     exact_duplicates as exact,
+    fill_in_middle,
     licences,
     main_text,
     near_duplicates as near,
@@ -20,13 +22,16 @@ from reelstat.llm import (
     quality,
     secrets,
     sentencepiece_backend,
+    token_files,
     token_rollup,
+    vector_codes,
     vector_search,
 )
-from reelstat.operators.persist import new_run_dir, write_table
+from reelstat.operators.persist import lookup, new_run_dir, write_table
 from reelstat.sources.tables import read_table
 
 BYTE_BPE = "byte_bpe_50k.json"
+WORD_BPE = "word_bpe_49k.json"
 SENTENCEPIECE = "piece_bpe_32k.model"
 
 
@@ -118,3 +123,32 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("quality_score").alias("score"),
         (F.col("quality_score") >= quality.ACCEPT_SCORE).cast("int").alias("predicted"),
     )
+
+
+def token_ids_on_disk(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place, length and checksum in the written token files, read back from them."""
+    path = new_run_dir(spark, "token-files")
+    token_files.write_token_files(_documents(spark, folder), vocabulary(WORD_BPE), path)
+    n_tokens = (F.octet_length("ids") / 4).cast("long")
+    return token_files.read_token_files(spark, path).select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def middles_moved(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document was rearranged for fill-in-the-middle training, with checksums of the result and of the text rebuilt from it."""
+    made = fill_in_middle.rearrange_documents(_documents(spark, folder))
+    digests = [F.sha2(name, 256).alias(f"{name}_sha256") for name in ("output", "restored")]
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def coded_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's code, its error and that of all vectors with its label, and a checksum of the codebooks."""
+    run = new_run_dir(spark, "codes")
+    vectors = vector_codes.whole_vectors(read_table(spark, folder, "embeddings", ("vec_id", "label", "embedding")))
+    vectors = vector_codes.same_length(write_table(vectors, f"{run}/vectors"))
+    books = vector_codes.fit_codebooks(vectors)
+    coded = write_table(vector_codes.encode_vectors(vectors, books), f"{run}/codes")
+    labels = write_table(coded.groupBy("label").agg(F.sum("error").alias("label_error")), f"{run}/labels")
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return lookup(coded, labels, "label", rows=labels.count()).select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
