@@ -14,12 +14,11 @@ beside the planes are the index of the chunks; reading it doesn't touch the ids.
 from __future__ import annotations
 
 import functools
-import re
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -33,7 +32,9 @@ END_OF_DOCUMENT = 1
 #: Ids from which a chunk is complete; it ends with a whole document.
 CHUNK_IDS = 1 << 16
 BLOCK_IDS = 1 << 16
-_WORD = re.compile(r"[^ \t-\r]+")
+#: A character that texts hardly hold, and how many words it joins.
+_MARK = "\x07"
+_WORDS_AT_ONCE = 4096
 _CHUNKS = pa.schema(
     [("part", pa.int32()), ("first", pa.int64()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("planes", pa.list_(pa.binary()))]
 )
@@ -61,19 +62,37 @@ def from_planes(planes: list[bytes]) -> np.ndarray:
 
 
 class WordEncoder:
-    """Encodes texts with a vocabulary that drops white space, so that every word can be encoded on its own."""
+    """Encodes texts with a vocabulary that drops white space, so that every word can be encoded on its own.
+
+    Punctuation after a letter is a word too, as no token reaches from one to the other.
+    """
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
-        self._memory = WordMemory(self._ids)
-
-    def _ids(self, words: list[str]) -> list[bytes]:
-        encode = self._tokenizer.encode
-        return [array("I", encode(word, add_special_tokens=False).ids).tobytes() for word in words]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
+        self._memory = WordMemory(self._learn)
+        self._mark = self._encode(_MARK)
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+
+    def _learn(self, words: list[str]) -> list[bytes]:
+        """Many words are encoded as one text, with a character between them that none of them holds."""
+        found: list[bytes] = []
+        for at in range(0, len(words), _WORDS_AT_ONCE):
+            part = words[at : at + _WORDS_AT_ONCE]
+            if len(self._mark) == 1 and not any(_MARK in word for word in part):
+                ids = self._encode(f" {_MARK} ".join(part))
+                cuts = np.flatnonzero(ids == self._mark[0])
+                raw = ids.tobytes()
+                found += [raw[4 * a : 4 * b] for a, b in zip([0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)])]
+            else:
+                found += [self._encode(word).tobytes() for word in part]
+        return found
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids per text as little-endian unsigned 32-bit integers."""
-        return [b"".join(words) for words in self._memory.answers([_WORD.findall(text) for text in texts])]
+        apart = pc.replace_substring_regex(texts.fill_null(""), r"(\pL)([.,;:!?])", r"\1 \2")
+        return self._memory.ids(pc.ascii_split_whitespace(apart))
 
 
 @functools.lru_cache(maxsize=2)
@@ -95,7 +114,7 @@ def _chunk_writer(tokenizer: str):
 
         for batch in batches:
             doc_ids = iter(batch.column("doc_id").to_pylist())
-            for texts in slices([text.as_py() or "" for text in batch.column("text")]):
+            for texts in slices(batch.column("text")):
                 for raw in load(tokenizer).encode(texts):
                     documents.append((next(doc_ids), raw + end))
                     held += len(raw) // 4 + 1

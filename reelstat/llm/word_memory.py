@@ -1,50 +1,62 @@
-"""What is worked out once per distinct word, remembered as long as the word stays in use."""
+"""Token ids worked out once per distinct word, remembered as long as the word stays in use."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from typing import Generic, TypeVar
 
-T = TypeVar("T")
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Characters of words that a process remembers.
-REMEMBERED_CHARACTERS = 6_000_000
+REMEMBERED_CHARACTERS = 10_000_000
 
 
-class WordMemory(Generic[T]):
-    """Answers for words; ``learn`` gives those of new words, in their order.
+class WordMemory:
+    """Looks up ids of words; ``learn`` gives those of new words, in their order, as little-endian unsigned 32-bit integers.
 
     When the memory is full, it forgets the words that the present texts
     don't use.
     """
 
-    def __init__(self, learn: Callable[[list[str]], list[T]], limit: int = REMEMBERED_CHARACTERS):
+    def __init__(self, learn: Callable[[list[str]], list[bytes]], limit: int = REMEMBERED_CHARACTERS):
         self._learn = learn
         self._limit = limit
         self._held = 0
-        self._known: dict[str, T] = {}
+        self._known: dict[str, bytes] = {}
 
-    def answers(self, texts: list[list[str]]) -> list[list[T]]:
-        """For texts cut into words, the answer of every word."""
-        used = set().union(*texts)
-        new = [word for word in used if word not in self._known]
+    def _of_distinct(self, words: list[str]) -> list[bytes]:
+        known = self._known
+        new = [word for word in words if word not in known]
         self._held += sum(map(len, new))
         if self._held > self._limit:
-            self._known = {word: self._known[word] for word in used if word in self._known}
-            self._held = sum(map(len, used))
-        self._known.update(zip(new, self._learn(new)))
-        return [list(map(self._known.__getitem__, words)) for words in texts]
-
-
-def slices(texts: list[str], size: int = 1 << 20) -> Iterator[list[str]]:
-    """The texts in runs of about ``size`` characters, or one longer text."""
-    part: list[str] = []
-    held = 0
-    for text in texts:
-        part.append(text)
-        held += len(text)
-        if held >= size:
-            yield part
-            part, held = [], 0
-    if part:
-        yield part
+            known = self._known = {word: known[word] for word in words if word in known}
+            self._held = sum(map(len, words))
+        known.update(zip(new, self._learn(new)))
+        return list(map(known.__getitem__, words))
+
+    def ids(self, texts: pa.ListArray) -> list[bytes]:
+        """For texts cut into words, the joined ids of their words."""
+        coded = texts.flatten().dictionary_encode()
+        found = self._of_distinct(coded.dictionary.to_pylist())
+        which = coded.indices.to_numpy()
+        own = np.frombuffer(b"".join(found), dtype="<u4")
+        lengths = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
+        counts = lengths[which]
+        ends = np.cumsum(counts)
+        # Where each id of the result comes from: its word's first id, and its place in the word.
+        first = np.repeat((np.cumsum(lengths) - lengths)[which] - (ends - counts), counts)
+        ids = own[first + np.arange(len(first))]
+        cuts = np.concatenate([[0], ends])[texts.offsets.to_numpy() - texts.offsets[0].as_py()]
+        return [ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
+
+
+def slices(texts: pa.Array, size: int = 1 << 22) -> Iterator[pa.Array]:
+    """Runs of texts of about ``size`` bytes, or one longer text."""
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < len(texts):
+        before = ends[at - 1] if at else 0
+        stop = max(at + 1, int(np.searchsorted(ends, before + size, side="right")))
+        yield texts.slice(at, stop - at)
+        at = stop

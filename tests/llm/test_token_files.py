@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -31,14 +32,15 @@ def test_words_give_the_ids_of_whole_texts(spark, sf001, word_bpe):
     texts += ["", " \t\n", "It's THEY'LL 'd 12three ½", "é ́x Å İI ΑΣ ΑΣ.", "a b c\x1cd\x85e", "<|endoftext|> x<|startoftext|>y", "日本 🙂 _a__", "a" * 5000]
     tokenizer = Tokenizer.from_file(word_bpe)
     want = [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
-    assert token_files.WordEncoder(word_bpe).encode(texts) == want
+    encoder = token_files.WordEncoder(word_bpe)
+    assert encoder.encode(pa.array(texts)) == want and encoder.encode(pa.array(["skipped", *texts, None])[1:]) == [*want, b""]
 
 
 def test_full_memory_keeps_the_words_in_use():
     learned = []
-    memory = WordMemory(lambda words: [learned.append(w) or w.upper() for w in words], limit=8)
-    for texts in ([["ab", "cd"], ["ab"]], [["ab", "ef"], []], [["ab", "gh", "ij"]], [["ab", "gh"]], [["cd"]]):
-        assert memory.answers(texts) == [[w.upper() for w in words] for words in texts]
+    memory = WordMemory(lambda words: [learned.append(w) or w.encode("utf-32-le") for w in words], limit=8)
+    for texts in ([["ab", "cd"], ["ab"]], [["ab", "ef"], []], [["ab", "gh", "ij"]], [["ab", "gh"]], [["cd"]], [[]], []):
+        assert memory.ids(pa.array(texts, pa.list_(pa.string()))) == ["".join(words).encode("utf-32-le") for words in texts]
     assert learned.count("ab") == 1 and learned.count("cd") == 2
 
 
@@ -55,7 +57,7 @@ def checked(spark, docs, want, word_bpe, path):
     assert got == sorted((i or 0, [*encode(text or "", add_special_tokens=False).ids, 1]) for i, text in want)
 
 
-def test_files_hold_every_document_in_order(spark, sf001, word_bpe, scratch, monkeypatch):
+def test_files_hold_every_document_in_order(spark, sf001, word_bpe, scratch):
     docs = read_table(spark, sf001, "documents").select("doc_id", "text").repartition(5)
     checked(spark, docs, sorted(map(tuple, docs.collect())), word_bpe, f"{scratch}/files")
 
