@@ -25,15 +25,15 @@ def _byte_of_symbol() -> dict[str, int]:
 
 @functools.lru_cache(maxsize=4)
 def load(path: str) -> tiktoken.Encoding:
-    """The encoder of a byte-level BPE file; special tokens' strings count as ordinary text."""
+    """The encoder of a byte-level BPE file; a special token's string in a text is that token."""
     with open(path, encoding="utf-8") as file:
         model = json.load(file)
-    special = {t["content"] for t in model["added_tokens"]}
+    special = {t["content"]: t["id"] for t in model["added_tokens"]}
     symbols = _byte_of_symbol()
     ranks = {bytes(symbols[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def encode(path: str, text: str | None) -> np.ndarray:
     """Token ids as little-endian unsigned 32-bit integers; a null text has none."""
-    return np.array(load(path).encode_ordinary(text or ""), dtype="<u4")
+    return np.array(load(path).encode(text or "", allowed_special="all"), dtype="<u4")
