@@ -9,8 +9,10 @@ are encoded in multithreaded batches and compared with ``sentencepiece``.
 from __future__ import annotations
 
 import functools
+import os
 import re
 import struct
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,11 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
+from reelstat.llm.word_memory import WordMemory, slices
+
 MARKER = "▁"
 _NORMAL, _USER_DEFINED, _BYTE = 1, 4, 6
 _UNIGRAM, _BPE = 1, 2
-#: Distinct words whose ids a process remembers; later new words are encoded each time.
-REMEMBERED_WORDS = 250_000
+# Flags above all ids: the libraries give a unit different ids; its ids decode to something else.
+_DIFFERS, _ALTERED = 1 << 31, 1 << 30
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -114,7 +118,12 @@ def build_normaliser(model: Model) -> normalizers.Normalizer | None:
 
 
 class Codec:
-    """Encodes and decodes texts with one model file."""
+    """Encodes and decodes texts with one model file.
+
+    Texts are cut into units that no piece reaches across: a run of markers
+    and the word after it.  Each distinct unit is encoded once, decoded again
+    and compared with the ids that ``sentencepiece`` gives it.
+    """
 
     def __init__(self, path: str):
         with open(path, "rb") as file:
@@ -122,89 +131,84 @@ class Codec:
         self.tokenizer = build_tokenizer(self.model)
         self.normaliser = build_normaliser(self.model)
         self.reference = sentencepiece.SentencePieceProcessor(model_file=path)
+        self.surface = [text if kind in (_NORMAL, _USER_DEFINED) else "" for text, _, kind in self.model.pieces]
         inner = any(MARKER in text.lstrip(MARKER) for text, _, _ in self.model.pieces)
-        #: Units that no piece reaches across: a run of markers and the word after it.
-        self.units = re.compile(".+" if inner else f"{MARKER}*[^{MARKER}]+|{MARKER}+", re.S)
-        self.known: dict[str, tuple[bytes, bool]] = {}
+        # ``sentencepiece`` can't be given a marker alone if it strips spaces and adds none.
+        whole = inner or self.model.single_spaces and not self.model.leading_space
+        self.units = re.compile(".+" if whole else f"{MARKER}*[^{MARKER}]+|{MARKER}+", re.S)
+        self.memory = WordMemory(self._learn)
 
-    def _units(self, text: str) -> list[str]:
+    def normalised(self, text: str) -> str:
+        """The text as the model's pieces spell it."""
         if self.normaliser:
             text = self.normaliser.normalize_str(text)
-        if not text:
-            return []
-        return self.units.findall((MARKER if self.model.leading_space else "") + text.replace(" ", MARKER))
-
-    def _learn(self, units: set[str]) -> dict[str, tuple[bytes, bool]]:
-        """Ids of words not met before, and whether they decode to the same word."""
-        new = list(units)
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        back = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
-        same = (text == unit.replace(MARKER, " ") for text, unit in zip(back, new))
-        return dict(zip(new, zip((np.array(i, dtype="<u4").tobytes() for i in ids), same)))
-
-    def encode(self, texts: list[str]) -> tuple[list[bytes], list[bool]]:
-        """Ids per text as little-endian unsigned 32-bit integers, and whether they decode to it.
-
-        Each distinct word is encoded and decoded once; no piece reaches
-        across words, so a text decodes to itself when all its words do and
-        normalising left it alone.
+        return (MARKER if self.model.leading_space and text else "") + text.replace(" ", MARKER)
+
+    def _decodes(self, ids: list[int], unit: str) -> bool:
+        if "".join([self.surface[i] for i in ids]) == unit:
+            return True
+        return self.tokenizer.decode(ids, skip_special_tokens=False) == unit.replace(MARKER, " ")
+
+    def _learn(self, units: list[str]) -> list[bytes]:
+        """Ids of new units; the first id of a unit carries the flags of failed checks."""
+        ours = [e.ids for e in self.tokenizer.encode_batch_fast(units, add_special_tokens=False)]
+        given = int(self.model.leading_space)
+        theirs = self.reference.encode([unit.replace(MARKER, " ")[given:] for unit in units], num_threads=1)
+        ids = []
+        for unit, own, other in zip(units, ours, theirs):
+            # A marker alone stands for a space at the end of a text, and is then a piece of its own.
+            flags = (own != (other or [self.reference.piece_to_id(unit)])) * _DIFFERS | (not self._decodes(own, unit)) * _ALTERED
+            ids.append(array("I", [own[0] | flags, *own[1:]] if flags else own).tobytes())
+        return ids
+
+    def encode(self, texts: list[str]) -> tuple[list[bytes], list[bool], list[bool]]:
+        """Per text: ids as little-endian unsigned 32-bit integers, whether both libraries agree, and whether decoding gives the text back.
+
+        The libraries agree on a text when they normalise it alike and agree
+        on its units.
         """
-        cut = [self._units(text) for text in texts]
-        known = self.known
-        new = self._learn({unit for units in cut for unit in units if unit not in known})
-        if len(known) < REMEMBERED_WORDS:
-            known.update(new)
-        found = [[known.get(unit) or new[unit] for unit in units] for units in cut]
-        ids = [b"".join([raw for raw, _ in words]) for words in found]
-        plain = (MARKER not in text and (not self.normaliser or self.normaliser.normalize_str(text) == text) for text in texts)
-        return ids, [ok and all([same for _, same in words]) for ok, words in zip(plain, found)]
+        plain = [self.normalised(text) for text in texts]
+        found = self.memory.ids(pa.array([self.units.findall(text) for text in plain], pa.list_(pa.string())))
+        same, back = [], []
+        for at, (text, own) in enumerate(zip(texts, plain)):
+            ids = np.frombuffer(found[at], dtype="<u4")
+            flags = int(np.bitwise_or.reduce(ids, initial=0))
+            if flags & (_DIFFERS | _ALTERED):
+                found[at] = (ids & ~np.uint32(_DIFFERS | _ALTERED)).tobytes()
+            same.append(not flags & _DIFFERS and self.reference.normalize(text) == own)
+            back.append(not flags & _ALTERED and MARKER not in text and own[self.model.leading_space :].replace(MARKER, " ") == text)
+        return found, same, back
 
     def decode(self, ids: list[bytes]) -> list[str]:
         lists = [np.frombuffer(raw, dtype="<u4").tolist() for raw in ids]
         texts = self.tokenizer.decode_batch(lists, skip_special_tokens=False)
         return [t[1:] if self.model.leading_space and t.startswith(" ") else t for t in texts]
 
-    def reference_ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(ids, dtype="<u4").tobytes() for ids in self.reference.encode(texts, num_threads=1)]
-
 
 @functools.lru_cache(maxsize=2)
 def load(path: str) -> Codec:
+    # Spark runs a worker per core, so each needs few threads of its own.
+    os.environ.setdefault("RAYON_NUM_THREADS", "2")
     return Codec(path)
 
 
-def _slices(texts: list[str], size: int = 1 << 20) -> Iterator[list[str]]:
-    part: list[str] = []
-    held = 0
-    for text in texts:
-        part.append(text)
-        held += len(text)
-        if held >= size:
-            yield part
-            part, held = [], 0
-    if part:
-        yield part
-
-
 def encode_documents(docs: DataFrame, model: str) -> DataFrame:
     """One row per document: doc_id, ids, same_ids, round_trip.
 
     ``docs`` has doc_id and text; ``model`` is a model file that every
     executor can read.  ids are little-endian unsigned 32-bit integers;
-    same_ids says whether both libraries agree on the text, and where they
-    don't, ids are those of ``sentencepiece``.  round_trip says whether
-    decoding gives the text back.  A null or empty text has no ids.
+    same_ids says whether ``sentencepiece`` gives the text the same ids, and
+    round_trip whether decoding gives the text back.  A null or empty text has
+    no ids; repeated rows are encoded as often as they occur.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = load(model)
         for batch in batches:
             at = 0
-            for texts in _slices([text.as_py() or "" for text in batch.column("text")]):
-                (ours, back), theirs = codec.encode(texts), codec.reference_ids(texts)
-                same = [a == b for a, b in zip(ours, theirs)]
-                ids = batch.column("doc_id").slice(at, len(texts))
-                columns = [ids, pa.array(theirs, pa.binary()), pa.array(same), pa.array(back)]
+            for texts in slices(batch.column("text")):
+                ids, same, back = codec.encode([text or "" for text in texts.to_pylist()])
+                columns = [batch.column("doc_id").slice(at, len(texts)), pa.array(ids, pa.binary()), pa.array(same), pa.array(back)]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "ids", "same_ids", "round_trip"])
                 at += len(texts)
 

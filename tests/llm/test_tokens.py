@@ -1,5 +1,6 @@
 """Token ids, packing, rollups and SentencePiece against the reference libraries."""
 
+import itertools
 import tempfile
 from collections import Counter
 
@@ -15,13 +16,12 @@ from reelstat.llm.packing import pack_documents
 from reelstat.llm.token_rollup import TokenRollup, count_tokens, deleted, inserted, revised
 from reelstat.sources.tables import read_table
 
-TEXTS = ["", " ", "a  b", "x\n\n  y\t z ", "it's they'll I'D 12three", "日本 🙂 é _a__", "<|endoftext|> </s>", "a" * 5000, "  \n \n", "\x00\x07"]
+TEXTS = ["", " ", "a  b", "x\n\n  y\t z ", "it's they'll I'D 12three", "日本 🙂 é _a__", "<|endoftext|> </s>", "one  <|endoftext|>\n two<|endoftext|><|endoftext|>  ", "a" * 5000, "  \n \n", "\x00\x07"]
 
 
 @pytest.fixture(scope="module")
 def reference(byte_bpe):
     tokenizer = Tokenizer.from_file(byte_bpe)
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -89,11 +89,28 @@ def test_token_counts(odd_documents, no_documents, byte_bpe, reference):
 def test_sentencepiece_ids_and_texts(spark, sf001, piece_model):
     codec = pieces.load(piece_model)
     texts = TEXTS + [r["text"] for r in read_table(spark, sf001, "documents").collect()]
-    ids, back = codec.encode(texts)
-    assert ids == codec.reference_ids(texts) and all(back)
+    ids, same, back = codec.encode(texts)
+    assert ids == reference_ids(piece_model, texts) and all(same) and all(back)
     assert codec.decode(ids) == texts
 
 
+def reference_ids(path, texts):
+    whole = sentencepiece.SentencePieceProcessor(model_file=str(path)).encode(texts)
+    return [np.array(ids, dtype="<u4").tobytes() for ids in whole]
+
+
+def test_parity_equals_a_comparison_of_whole_texts(tmp_path):
+    """A made-up model whose scores and merges disagree, and which knows few characters, so that some texts fail each check."""
+    scored = [("<unk>", 0.0, 2), ("<s>", 0.0, 3), ("</s>", 0.0, 3), ("▁", -9.0, 1), ("a", -7.0, 1), ("b", -8.0, 1), ("▁▁", -1.0, 1), ("ab", -3.0, 1), ("▁a", -2.0, 1), ("ba", -3.0, 1)]
+    path = tmp_path / "bpe.model"
+    path.write_bytes(_message(*((1, _message((1, t.encode()), (2, s), (3, k))) for t, s, k in scored), (2, _message((3, 2))), (3, _message((1, b"identity"), (3, 1), (4, 0)))))
+    codec = pieces.Codec(str(path))
+    texts = ["".join(p) for n in range(5) for p in itertools.product("ab z▁", repeat=n)]
+    ids, same, back = codec.encode(texts)
+    assert same == [a == b for a, b in zip(ids, reference_ids(path, texts))]
+    assert back == [a == b for a, b in zip(codec.decode(ids), texts)] and any(back) and not all(back)
+
+
 def _message(*fields):
     """A protocol-buffer message of (number, value); the test builds its own small model with it."""
     out = b""
