@@ -80,7 +80,8 @@ def stated_licences(spark: SparkSession, folder: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Keys, tokens and passwords in every document."""
-    return secrets.scan_secrets(_documents(spark, folder))
+    docs = _documents(spark, folder)
+    return secrets.scan_secrets(docs, secrets.frequent_words(docs))
 
 
 def sentencepiece_ids(spark: SparkSession, folder: str) -> DataFrame:
