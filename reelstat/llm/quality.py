@@ -102,8 +102,9 @@ def fit(docs: DataFrame, labels: DataFrame, examples_per_class: int = EXAMPLES_P
 def score_texts(model: Model | None, texts: list[str]) -> np.ndarray:
     """The share of label 1 among the nearest examples, weighted by similarity.
 
-    A text that resembles no example gets the share of label 1 among all
-    examples, and 1 when there are none.
+    The nearest are ``NEIGHBOURS`` examples and all that are as near as the
+    last of them.  A text that resembles no example gets the share of label 1
+    among all examples, and 1 when there are none.
     """
     if model is None:
         return np.ones(len(texts))
@@ -112,26 +113,27 @@ def score_texts(model: Model | None, texts: list[str]) -> np.ndarray:
         terms = np.array([term_weights(text) for text in texts[at : at + _BLOCK]])
         cosines = np.maximum(_unit(terms @ model.projection) @ model.examples.T, 0)
         k = min(NEIGHBOURS, cosines.shape[1])
-        nearest = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
-        votes = np.take_along_axis(cosines, nearest, axis=1).astype(np.float64) ** SHARPNESS
+        least = np.partition(cosines, -k, axis=1)[:, -k, None]
+        votes = np.where(cosines >= least, cosines, 0) ** SHARPNESS
         total = votes.sum(axis=1)
-        share = (votes * model.labels[nearest]).sum(axis=1) / np.where(total > 0, total, 1)
+        share = votes @ model.labels / np.where(total > 0, total, 1)
         scores.append(np.where(total > 0, share, model.labels.mean()))
     return np.clip(np.concatenate(scores), 0, 1)
 
 
-def score_documents(docs: DataFrame, model: Model | None) -> DataFrame:
-    """``docs`` with a double column ``quality_score``; a null text counts as empty.
+def score_documents(docs: DataFrame, model: Model | None, name: str = "quality_score") -> DataFrame:
+    """``docs`` with their score in a double column ``name``; a null text counts as empty.
 
-    Documents keep all their columns; an earlier ``quality_score`` is replaced.
+    Documents keep all their other columns and repeated rows get the same
+    score; an earlier column ``name`` is replaced.
     """
-    docs = docs.drop("quality_score")
+    docs = docs.drop(name)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = score_texts(shared.value, [text.as_py() or "" for text in batch.column(batch.schema.get_field_index("text"))])
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], names=[*batch.schema.names, "quality_score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], names=[*batch.schema.names, name])
 
-    schema = docs.select("*", F.lit(0.0).alias("quality_score")).schema
+    schema = docs.select("*", F.lit(0.0).alias(name)).schema
     return docs.mapInArrow(score, schema)

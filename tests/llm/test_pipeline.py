@@ -34,6 +34,14 @@ def test_copies_are_dropped_by_row(spark, sf001):
         assert sorted(map(tuple, stage(spark, docs, sf001).collect())) == [(1, copied), (2, own), (3, twice)]
 
 
+def test_columns_with_working_names_keep_their_values(spark, sf001):
+    """Made-up columns named like those that the stages add."""
+    text = read_table(spark, sf001, "documents").join(read_table(spark, sf001, "labels").filter("quality = 1"), "doc_id").first()["text"]
+    docs = spark.createDataFrame([(1, text, 7.5, "k"), (2, None, 1.5, "l")], "doc_id long, text string, quality_score double, _row_key string")
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        assert ("7.5", "k") in [(str(r["quality_score"]), r["_row_key"]) for r in stage(spark, docs, sf001).collect()]
+
+
 def test_stages_on_odd_rows(spark, sf001, odd_documents, no_documents, scratch):
     for kind, docs in (("odd", odd_documents), ("none", no_documents)):
         for number, (_, stage) in enumerate(corpus_pipeline.STAGES):
