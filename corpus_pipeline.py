@@ -18,54 +18,63 @@ from reelstat.operators.persist import new_run_dir, sized, write_table
 from reelstat.sources.tables import read_table
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with _row_key: the doc_id, or where rows share it, a hash of doc_id and text.
+def _free(name: str, docs: DataFrame) -> str:
+    """``name``, or a longer one if ``docs`` has such a column."""
+    while name in docs.columns:
+        name = f"_{name}"
+    return name
+
+
+def _keyed(docs: DataFrame, key: str) -> DataFrame:
+    """``docs`` with a column ``key``: the doc_id, or where rows share it, a hash of doc_id and text.
 
     Of rows that repeat both, one stays; rows without doc_id all stay and have no key.
     """
     ids = docs.filter("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n")).filter("n > 1")
     shared = sized(write_table(ids.select("doc_id"), new_run_dir(docs.sparkSession, "shared")))
-    single = docs.join(shared, "doc_id", "left_anti").withColumn("_row_key", F.col("doc_id").cast("long"))
+    single = docs.join(shared, "doc_id", "left_anti").withColumn(key, F.col("doc_id").cast("long"))
     own = F.shiftrightunsigned(F.xxhash64("doc_id", F.sha2("text", 256)), 1)
-    several = docs.join(shared, "doc_id", "left_semi").withColumn("_row_key", own).dropDuplicates(["_row_key"])
+    several = docs.join(shared, "doc_id", "left_semi").withColumn(key, own).dropDuplicates([key])
     return single.unionByName(several)
 
 
 def _kept(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``docs`` without the rows that ``judge`` doesn't keep; rows without doc_id stay."""
-    rows = _keyed(docs)
-    judged = judge(rows.select(F.col("_row_key").alias("doc_id"), "text"))
-    dropped = judged.filter("not kept").select(F.col("doc_id").alias("_row_key")).distinct()
+    key = _free("_row_key", docs)
+    rows = _keyed(docs, key)
+    judged = judge(rows.select(F.col(key).alias("doc_id"), "text"))
+    dropped = judged.filter("not kept").select(F.col("doc_id").alias(key)).distinct()
     dropped = write_table(dropped, new_run_dir(docs.sparkSession, "dropped"))
-    return rows.join(sized(dropped), "_row_key", "left_anti").select(*docs.columns)
+    return rows.join(sized(dropped), key, "left_anti").select(*docs.columns)
 
 
 def accept_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality model of the folder's labels accepts."""
-    scored = quality.score_documents(docs, jobs.quality_model(spark, folder))
-    return scored.filter(F.col("quality_score") >= quality.ACCEPT_SCORE).select(*docs.columns)
+    """Documents that the quality model of the folder's labels accepts; a null text counts as empty."""
+    score = _free("quality_score", docs)
+    scored = quality.score_documents(docs, jobs.quality_model(spark, folder), score)
+    return scored.filter(F.col(score) >= quality.ACCEPT_SCORE).select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group with equal texts."""
+    """One document of each group with equal texts; null and empty texts are equal."""
     return _kept(docs, exact_duplicates.exact_duplicates)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each component of near duplicates."""
+    """One document of each component of near duplicates; null and empty texts resemble nothing."""
     return _kept(docs, near_duplicates.near_duplicates)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with secrets masked and n_chars brought in line."""
-    masked = secrets.mask_secrets(docs)
+    """All documents, with secrets masked and n_chars brought in line; null texts stay null."""
+    masked = secrets.mask_secrets(docs, secrets.frequent_words(docs))
     if "n_chars" not in docs.columns:
         return masked
     return masked.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token sequences as pieces of documents with their ids."""
+    """Token sequences as pieces of documents with their ids; a null text is its end-of-document id alone."""
     return packing.pack_documents(docs, jobs.vocabulary(jobs.BYTE_BPE))
 
 
