@@ -10,6 +10,10 @@ from reelstat.functions.text import trim_unicode
 from reelstat.operators.persist import lookup
 
 
+#: Times up to this size fit a 64-bit integer together with the rating.
+PACKED_TS = 2**58
+
+
 def dedupe_ratings(ratings: DataFrame) -> DataFrame:
     """One valid rating per (user_id, movie_id): the latest one.
 
@@ -21,15 +25,19 @@ def dedupe_ratings(ratings: DataFrame) -> DataFrame:
     """
     valid = ratings.filter(valid_rating(F.col("rating")) & F.col("ts").isNotNull())
     # (ts, rating) ordered as one number: ts * 16 + 2 * rating, since 2 * rating is 1..10.
-    # A max over a decimal runs as a hash aggregate, and any 64-bit ts fits; a max over a struct would sort.
-    packed = (F.col("ts").cast("decimal(19,0)") * F.lit(16) + (F.col("rating") * 2).cast("int")).cast("decimal(22,0)")
-    latest = valid.groupBy("user_id", "movie_id").agg(F.max(packed).alias("w"))
-    stars = F.pmod(F.col("w"), F.lit(16)).cast("int")
+    # A max over a number runs as a hash aggregate; a max over a struct would sort.
+    # Times too large for that, which no clock in seconds gives, are kept by a second, slower number.
+    stars, near = (F.col("rating") * 2).cast("int"), F.col("ts").between(-PACKED_TS, PACKED_TS)
+    packed = F.when(near, F.col("ts") * 16 + stars)
+    far = F.when(~near, (F.col("ts").cast("decimal(19,0)") * F.lit(16) + stars).cast("decimal(22,0)"))
+    latest = valid.groupBy("user_id", "movie_id").agg(F.max(packed).alias("w"), F.max(far).alias("far"))
+    is_far = F.col("w").isNull() | F.coalesce(F.col("far") > 0, F.lit(False))
+    far_stars = F.pmod(F.col("far"), F.lit(16)).cast("int")
     return latest.select(
         "user_id",
         "movie_id",
-        (stars / 2).alias("rating"),
-        ((F.col("w") - stars) / F.lit(16)).cast("long").alias("ts"),
+        (F.when(is_far, far_stars).otherwise(F.pmod(F.col("w"), F.lit(16)).cast("int")) / 2).alias("rating"),
+        F.when(is_far, ((F.col("far") - far_stars) / F.lit(16)).cast("long")).otherwise(F.shiftright("w", 4)).alias("ts"),
     )
 
 

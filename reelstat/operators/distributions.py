@@ -47,7 +47,8 @@ def loess(series: DataFrame, x: str = "x", y: str = "y", group: str = "series",
     the q-th smallest distance, w = (1 - |u|^3)^3 for |u| = |x - x0| / h < 1,
     and the fit at x0 is the intercept of the weighted quadratic in u, solved
     in closed form from the weighted moments; it is null when fewer than three
-    points carry weight (the quadratic is not unique).
+    points carry weight (the quadratic is not unique).  Points without x or y
+    are left out.
 
     Also returns the smoother-matrix diagnostics used by ``loess_band``:
     ``lev`` (the diagonal entry) and ``l2`` (the squared norm of the row).
@@ -55,6 +56,7 @@ def loess(series: DataFrame, x: str = "x", y: str = "y", group: str = "series",
     series is one window partition.
     """
     n_w = Window.partitionBy(group)
+    series = series.filter(F.col(x).isNotNull() & F.col(y).isNotNull())
     counted = series.withColumn("__n", F.count(F.lit(1)).over(n_w))
     counted = counted.withColumn("__q", F.greatest(F.floor(F.col("__n") * F.lit(span)), F.lit(1)).cast("int"))
     # The frame must reach q - 1 rows either side; take the largest n of any series.

@@ -100,18 +100,23 @@ def _factors(spark, folder, triplets: DataFrame, label: str):
 
 def mf_train(spark: SparkSession, folder: str) -> DataFrame:
     """User and movie factor vectors fitted to the train residuals (written)."""
-    users, movies = _factors(spark, folder, _residuals(spark, folder), "dev")
+    users, movies = hybrid_factors(spark, folder)
     return users.select(F.lit("user").alias("side"), F.col("user_id").alias("id"), "factors").unionByName(
         movies.select(F.lit("movie").alias("side"), F.col("movie_id").alias("id"), "factors")
     )
 
 
+def hybrid_factors(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """User and movie vectors of the hybrid, fitted to the train residuals."""
+    return _factors(spark, folder, _residuals(spark, folder), "dev")
+
+
 def hybrid_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Test rows with the prediction of the shrunken effects and that of the hybrid (written)."""
     job = job_for(spark, folder)
 
     def build():
-        users, movies = _factors(spark, folder, _residuals(spark, folder), "dev")
+        users, movies = hybrid_factors(spark, folder)
         base = job.regularized(REG_LAMBDA).predictions().select("user_id", "movie_id", "rating", "prediction")
         scored = factorization.score_pairs(base, users, movies).select(
             "user_id",

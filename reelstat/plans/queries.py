@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.operators import catalog, clean, distributions, enrich, evaluation, figures, profile, splits, stability
+from reelstat.operators import catalog, clean, distributions, enrich, evaluation, figures, history, profile, splits, stability
 from reelstat.operators.effects import rmse, run_ladder
 from reelstat.plans.context import job_for
 
@@ -348,7 +348,7 @@ def log_count_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def _trend_series(spark, folder) -> DataFrame:
     year = release_year_trend(spark, folder).filter(F.col("release_year").isNotNull())
-    week = weekly_trend(spark, folder)
+    week = weekly_trend(spark, folder).filter(F.col("review_week").isNotNull())
     hour = hourly_trend(spark, folder)
     return (
         year.select(F.lit("year").alias("series"), F.col("release_year").cast("double").alias("x"), F.col("mean_rating").alias("y"))
@@ -382,6 +382,25 @@ def loess_band(spark: SparkSession, folder: str) -> DataFrame:
     return distributions.loess_band(_loess(spark, folder))
 
 
+# ---------------------------------------------------------------------------
+# Ratings in time
+
+
+def ratings_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rating with the number and mean of its movie's and its user's ratings just before it, free of later rows."""
+    return history.ratings_as_of(job_for(spark, folder).raw_ratings())
+
+
+def returning_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Per week of arrival, how many users rated again so many weeks later."""
+    return history.returning_users(job_for(spark, folder).raw_ratings())
+
+
+def rating_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's sittings: their times, number and mean of ratings, and how the stars drift within them."""
+    return history.rating_sessions(job_for(spark, folder).ratings())
+
+
 # ---------------------------------------------------------------------------
 # Effect models
 

@@ -13,8 +13,3 @@ def write_predictions(df: DataFrame, path: str) -> None:
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PREDICTION_SCHEMA).parquet(path)
-
-
-def align_predictions(a: DataFrame, b: DataFrame, keys=("user_id", "movie_id")) -> DataFrame:
-    """Pair two prediction sets for the same rows by key."""
-    return a.join(b, list(keys))

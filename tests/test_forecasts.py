@@ -9,7 +9,7 @@ import pytest
 from reelstat.operators import backtest, blend, figures
 from reelstat.operators.distributions import loess, within_limits
 from reelstat.operators.effects import fit_additive
-from reelstat.operators.factorization import similar_movies
+from reelstat.operators.factorization import fold_in_users, similar_movies
 from reelstat.plans import forecast_jobs, line_jobs, queries
 
 LAM = 4.8
@@ -178,3 +178,16 @@ def test_report_figures_repeat_their_sources(spark, sf001):
     assert got["dataset_profile.n_ratings"] == f"{size['n_ratings']:,}"
     assert got["star_share.half_share"] == f"{100 * queries.star_share(spark, sf001).first()['half_share']:.1f}%"
     assert got["rating_summary.mean_rating"] == f"{queries.rating_summary(spark, sf001).first()['mean_rating']:.3f}".rstrip("0")
+
+
+def test_points_without_place_or_value_do_not_move_the_smooth(spark):
+    points = [("a", float(i), 3.0 + 0.01 * i * i) for i in range(12)]
+    schema = "series string, x double, y double"
+    want = sorted(loess(spark.createDataFrame(points, schema)).select("x", "fitted").collect())
+    undated = spark.createDataFrame([*points, ("a", None, 4.0), ("a", 3.5, None)], schema)
+    assert sorted(loess(undated).select("x", "fitted").collect()) == want
+
+
+def test_users_get_no_vector_without_movie_vectors(spark):
+    residuals = spark.createDataFrame([(1, 1, 0.5)], "user_id long, movie_id long, residual double")
+    assert fold_in_users(residuals, spark.createDataFrame([], "movie_id long, factors array<float>")).count() == 0
