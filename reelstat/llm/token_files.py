@@ -32,6 +32,8 @@ END_OF_DOCUMENT = 1
 #: Ids from which a chunk is complete; it ends with a whole document.
 CHUNK_IDS = 1 << 16
 BLOCK_IDS = 1 << 16
+# Apostrophes can begin a token of letters, and bars occur in special tokens.
+_LETTER_AND_MARK = r"""(\pL)([!"#$%&()*+,\-./:;=?@\[\\\]^_`{}~])"""
 #: A character that texts hardly hold, and how many words it joins.
 _MARK = "\x07"
 _WORDS_AT_ONCE = 4096
@@ -91,7 +93,7 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids per text as little-endian unsigned 32-bit integers."""
-        apart = pc.replace_substring_regex(texts.fill_null(""), r"(\pL)([.,;:!?])", r"\1 \2")
+        apart = pc.replace_substring_regex(texts.fill_null(""), _LETTER_AND_MARK, r"\1 \2")
         return self._memory.ids(pc.ascii_split_whitespace(apart))
 
 

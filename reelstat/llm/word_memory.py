@@ -38,17 +38,15 @@ class WordMemory:
     def ids(self, texts: pa.ListArray) -> list[bytes]:
         """For texts cut into words, the joined ids of their words."""
         coded = texts.flatten().dictionary_encode()
-        found = self._of_distinct(coded.dictionary.to_pylist())
-        which = coded.indices.to_numpy()
-        own = np.frombuffer(b"".join(found), dtype="<u4")
-        lengths = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
-        counts = lengths[which]
-        ends = np.cumsum(counts)
-        # Where each id of the result comes from: its word's first id, and its place in the word.
-        first = np.repeat((np.cumsum(lengths) - lengths)[which] - (ends - counts), counts)
-        ids = own[first + np.arange(len(first))]
-        cuts = np.concatenate([[0], ends])[texts.offsets.to_numpy() - texts.offsets[0].as_py()]
-        return [ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
+        found = pa.array(self._of_distinct(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        # The values of a new binary array lie side by side, so a text is a stretch of its buffer.
+        words = found.take(coded.indices)
+        _, starts, values = words.buffers()
+        if not len(words):
+            return [b""] * len(texts)
+        cuts = np.frombuffer(starts, dtype=np.int64)[texts.offsets.to_numpy() - texts.offsets[0].as_py()].tolist()
+        whole = memoryview(values) if values else memoryview(b"")
+        return [bytes(whole[a:b]) for a, b in zip(cuts, cuts[1:])]
 
 
 def slices(texts: pa.Array, size: int = 1 << 22) -> Iterator[pa.Array]:

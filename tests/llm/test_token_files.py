@@ -29,7 +29,7 @@ def test_planes_round_trip(monkeypatch):
 
 def test_words_give_the_ids_of_whole_texts(spark, sf001, word_bpe):
     texts = [r["text"] or "" for r in read_table(spark, sf001, "documents").collect()]
-    texts += ["", " \t\n", "It's THEY'LL 'd 12three ½", "é ́x Å İI ΑΣ ΑΣ.", "a b c\x1cd\x85e", "<|endoftext|> x<|startoftext|>y", "日本 🙂 _a__", "a" * 5000]
+    texts += ["", " \t\n", "It's THEY'LL 'd 12three ½", "é ́x Å İI ΑΣ ΑΣ.", "a b c\x1cd\x85e", "<|endoftext|> x<|startoftext|>y", "日本 🙂 _a__", "a=\u0338b well-known e.g. x_y[z]\\w don't-'s a&&&b$", "<|ENDOFTEXT|>", "a" * 5000]
     tokenizer = Tokenizer.from_file(word_bpe)
     want = [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
     encoder = token_files.WordEncoder(word_bpe)
