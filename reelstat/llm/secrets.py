@@ -17,9 +17,11 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstat.operators.persist import new_run_dir, write_table
+
 KINDS = ("assign", "access", "hex", "password")
 #: Powers of ten of guesses from which a value counts as a password; eight random characters cost 8.
 LEAST_COST = 7.5
@@ -169,7 +171,13 @@ def frequent_words(docs: DataFrame, size: int = FREQUENT_WORDS) -> dict[str, int
     """
     words = F.array_distinct(F.split(F.lower(F.col("text").cast("string")), r"[^\p{L}]+"))
     counts = docs.select(F.explode(words).alias("word")).filter(F.length("word").between(4, LONGEST_PART)).groupBy("word").count()
-    ranked = [r["word"] for r in counts.filter("count > 1").orderBy(F.desc("count"), "word").limit(size).collect()]
+    counts = write_table(counts.filter("count > 1"), new_run_dir(docs.sparkSession, "words"))
+    # How many words reach each count tells from which count on they are among the first; only those are sorted.
+    higher = F.sum("words").over(Window.orderBy(F.desc("count")).rowsBetween(Window.unboundedPreceding, -1))
+    levels = counts.groupBy("count").agg(F.count("*").alias("words")).withColumn("higher", F.coalesce(higher, F.lit(0)))
+    least = levels.filter(F.col("higher") < size).agg(F.min("count")).first()[0] or 0
+    first = counts.filter(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(size)
+    ranked = [r["word"] for r in first.collect()]
     return {word: i + 1 for i, word in reversed(list(enumerate([*CHOSEN_WORDS, *ranked])))}
 
 
