@@ -43,7 +43,7 @@ def read_drops(spark: SparkSession, landing: str, drops_per_batch: int = 1) -> D
     )
 
 
-def _run(query_builder, checkpoint: str, available_now: bool = True, timeout_s: float | None = None):
+def run_stream(query_builder, checkpoint: str, available_now: bool = True, timeout_s: float | None = None):
     writer = query_builder.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     q = writer.start()
@@ -77,10 +77,10 @@ def stream_rating_drops(spark: SparkSession, landing: str, out_dir: str, checkpo
         valid_view(parsed).write.mode("overwrite").parquet(f"{out_dir}/versions/batch={batch_id}")
         quarantine_view(parsed).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
 
-    _run(read_drops(spark, landing).writeStream.foreachBatch(sink), checkpoint, **run)
+    run_stream(read_drops(spark, landing).writeStream.foreachBatch(sink), checkpoint, **run)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
@@ -91,7 +91,7 @@ def merged_ratings(spark: SparkSession, base: DataFrame, out_dir: str) -> DataFr
     Before the first batch that is ``base`` itself.  Each batch also writes a
     quarantine, so versions missing beside one were lost, which is an error.
     """
-    if not _exists(spark, f"{out_dir}/versions") and not _exists(spark, f"{out_dir}/quarantine"):
+    if not path_exists(spark, f"{out_dir}/versions") and not path_exists(spark, f"{out_dir}/quarantine"):
         return base.select("user_id", "movie_id", "rating", "ts")
     return merge_latest(base, spark.read.parquet(f"{out_dir}/versions").drop("batch"))
 
@@ -135,7 +135,7 @@ def stream_weekly_means(spark: SparkSession, landing: str, out_dir: str, checkpo
         F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rating_sum")
     )
     writer = weekly.writeStream.outputMode("complete").foreachBatch(_snapshot_sink(f"{out_dir}/weekly"))
-    _run(writer, checkpoint, **run)
+    run_stream(writer, checkpoint, **run)
 
 
 def weekly_means(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -149,12 +149,12 @@ def stream_movie_counts(spark: SparkSession, landing: str, out_dir: str, checkpo
     lines = _first_seen_valid(read_drops(spark, landing))
     per_movie = lines.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_lines"))
     w1 = per_movie.writeStream.outputMode("complete").foreachBatch(_snapshot_sink(f"{out_dir}/lines"))
-    _run(w1, f"{checkpoint}/lines", **run)
+    run_stream(w1, f"{checkpoint}/lines", **run)
 
     valid = parse_lines(read_drops(spark, landing)).filter(F.col("valid"))
     raters = valid.dropDuplicates(["movie_id", "user_id"]).groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_users"))
     w2 = raters.writeStream.outputMode("complete").foreachBatch(_snapshot_sink(f"{out_dir}/users"))
-    _run(w2, f"{checkpoint}/users", **run)
+    run_stream(w2, f"{checkpoint}/users", **run)
 
 
 def movie_counts(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelstat.functions.time import review_week
+from reelstat.operators.enrich import explode_tags
 from reelstat.operators.merge import first_appearances, merge_latest
+from reelstat.operators.profile import tag_stats
 from reelstat.sources.lines import parse_lines, valid_view
-from reelstat.streaming import drops
+from reelstat.streaming import drops, tag_figures
 
 SCHEMA = pa.schema(
     [("drop_id", pa.int64()), ("landed_at", pa.timestamp("us", tz="UTC")), ("line_no", pa.int32()), ("line", pa.string())]
@@ -92,3 +94,45 @@ def test_compacted_table_equals_the_merged_one(spark, scratch):
     written = drops.compact(spark, base, f"{scratch}/out", f"{scratch}/base")
     want = merge_latest(base, valid_view(parse_lines(_all_lines(spark, f"{scratch}/landing"))))
     assert sorted(written.collect()) == sorted(want.collect())
+
+
+@pytest.mark.parametrize("arrivals", [[[1], [2, 3]], [[3], [1], [2]], [[1, 2, 3, 4]]])
+def test_tag_figures_equal_a_fresh_count_after_each_drop(spark, scratch, monkeypatch, arrivals):
+    """Whatever the order and grouping of drops; drop 4 holds only a bad line."""
+    monkeypatch.setitem(DROPS, 4, ["no rating"])
+    base = spark.createDataFrame([(1, 10, 3.0, 2000), (9, 9, 1.0, 5), (8, 11, 2.5, 7)], "user_id long, movie_id long, rating double, ts long")
+    movies = spark.createDataFrame(
+        [(10, ["Drama", "War"]), (11, ["War", "War"]), (12, ["Comedy"]), (9, None), (14, ["Unseen"])], "movie_id long, tags array<string>"
+    )
+    folders = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    for ids in arrivals:
+        _land(folders[0], ids)
+        tag_figures.stream_tag_changes(spark, base, *folders)
+    tag_figures.stream_tag_changes(spark, base, *folders)
+    got = {(r["drop_id"], r["tag"]): tuple(r)[2:] for r in tag_figures.tag_figures(spark, movies, folders[1]).collect()}
+
+    want = {}
+    lines = valid_view(parse_lines(_all_lines(spark, folders[0])))
+    for drop in {d for ids in arrivals for d in ids}:
+        merged = merge_latest(base, lines.filter(F.col("drop_id") <= drop)).join(movies, "movie_id", "left")
+        want |= {(drop, r["tag"]): tuple(r)[1:] for r in tag_stats(explode_tags(merged)).collect()}
+    assert got.keys() == want.keys()
+    for key, figures in want.items():
+        assert got[key] == pytest.approx(figures, nan_ok=True), key
+
+
+def test_a_batch_run_again_changes_nothing(spark, scratch):
+    """The second checkpoint stands for a stop between a finished batch and the record of its progress."""
+    base = spark.createDataFrame([(1, 10, 3.0, 2000)], "user_id long, movie_id long, rating double, ts long")
+    movies = spark.createDataFrame([(10, ["Drama"])], "movie_id long, tags array<string>")
+    _land(f"{scratch}/landing", [1])
+    for checkpoint in ("one", "two"):
+        tag_figures.stream_tag_changes(spark, base, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/{checkpoint}")
+    assert [r["n"] for r in tag_figures.tag_figures(spark, movies, f"{scratch}/out").orderBy("tag").collect()] == [1, 2]
+
+
+def test_no_drops_no_figures(spark, scratch):
+    base = spark.createDataFrame([(1, 10, 3.0, 2000)], "user_id long, movie_id long, rating double, ts long")
+    spark.createDataFrame([], drops.LANDED_SCHEMA).write.parquet(f"{scratch}/landing")
+    tag_figures.stream_tag_changes(spark, base, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt")
+    assert tag_figures.tag_figures(spark, base.select("movie_id", F.array().cast("array<string>").alias("tags")), f"{scratch}/out").count() == 0
