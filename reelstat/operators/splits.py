@@ -127,14 +127,16 @@ def hash_split(df: DataFrame, salt: str = "1", cut: int = 2000) -> DataFrame:
 # Exact stratified hold-out
 
 
-def quantile_breaks(df: DataFrame, label: str) -> list[float]:
+def quantile_breaks(df: DataFrame, label: str, count: str | None = None) -> list[float]:
     """Distinct 0/25/50/75/100% quantiles of ``label`` (linear interpolation).
 
     ``percentile`` keeps a count per distinct value and merges partial
     results, so it scales with the number of distinct labels (ten star
-    values), not with the rows.
+    values), not with the rows.  ``count`` names a column that tells how many
+    rows a row of ``df`` stands for.
     """
-    qs = df.agg(F.percentile(F.col(label), [0.0, 0.25, 0.5, 0.75, 1.0]).alias("q")).first()["q"]
+    each = F.col(count) if count else F.lit(1)
+    qs = df.agg(F.percentile(F.col(label), [0.0, 0.25, 0.5, 0.75, 1.0], each).alias("q")).first()["q"]
     if qs is None:
         return []
     return sorted(set(float(q) for q in qs))
@@ -169,23 +171,24 @@ def stratified_holdout(
 
     Each row gets a seeded 64-bit hash of its key; a stratum holds out its
     rows with the smallest hashes.  Rather than ranking a whole stratum in one
-    task, rows are counted per (stratum, top ``bucket_bits`` bits of the
-    hash); running totals over that small table find, per stratum, the one
-    bucket straddling the quota, and only that bucket's rows are ranked to
-    find the last held hash.  The result is then a pure row-wise comparison.
-    ``store(df, name)`` writes the bucket counts, which are read twice.
+    task, one scan counts rows per label value and top ``bucket_bits`` bits of
+    the hash.  That table gives the quantiles and, by running totals, the one
+    bucket per stratum that reaches the quota.  Only if the quota ends inside
+    that bucket are its rows ranked to find the last held hash, in a second
+    scan.  The result is then a pure row-wise comparison.
+    ``store(df, name)`` writes the counts, which are read three times.
     """
-    breaks = quantile_breaks(df, label)
     h = F.xxhash64(F.lit(seed), *[F.col(k) for k in keys])
     shift = 64 - bucket_bits
-    tagged = df.withColumn("__s", stratum_of(F.col(label), breaks)).withColumn("__h", h).withColumn(
-        "__b", F.shiftrightunsigned(F.col("__h"), shift)
-    )
-
-    counts = tagged.groupBy("__s", "__b").agg(F.count(F.lit(1)).alias("c"))
+    hashed = df.withColumn("__h", h).withColumn("__b", F.shiftrightunsigned(F.col("__h"), shift))
+    values = hashed.groupBy(F.col(label).alias("__label"), "__b").agg(F.count(F.lit(1)).alias("c"))
     if store:
-        counts = store(counts, "holdout_buckets")
-    totals = {r["__s"]: r["n"] for r in counts.groupBy("__s").agg(F.sum("c").alias("n")).collect()}
+        values = store(values, "holdout_buckets")
+    breaks = quantile_breaks(values, "__label", "c")
+    tagged = hashed.withColumn("__s", stratum_of(F.col(label), breaks))
+    values = values.withColumn("__s", stratum_of(F.col("__label"), breaks))
+    totals = {r["__s"]: r["n"] for r in values.groupBy("__s").agg(F.sum("c").alias("n")).collect()}
+    counts = values.groupBy("__s", "__b").agg(F.sum("c").alias("c"))
     quotas = {s: exact_quota(p, n) for s, n in totals.items()}
     if not quotas:
         return df.withColumn("held", F.lit(False))
@@ -200,14 +203,15 @@ def stratified_holdout(
         counts.withColumn("cum", F.sum("c").over(running))
         .withColumn("quota", quota_col)
         .filter((F.col("cum") >= F.col("quota")) & (F.col("cum") - F.col("c") < F.col("quota")))
-        .select("__s", "__b", (F.col("quota") - (F.col("cum") - F.col("c"))).alias("k"))
+        .select("__s", "__b", "c", (F.col("quota") - (F.col("cum") - F.col("c"))).alias("k"))
         .collect()
     )
     edge = {r["__s"]: (r["__b"], r["k"]) for r in edges}
+    split = {r["__s"]: (r["__b"], r["k"]) for r in edges if r["k"] < r["c"]}
 
-    # Rank only the rows of the straddling buckets (about n / 2**bucket_bits per stratum).
+    # Rank only the rows of buckets that the quota splits (about n / 2**bucket_bits per stratum).
     in_edge = None
-    for s, (b, _) in edge.items():
+    for s, (b, _) in split.items():
         cond = (F.col("__s") == s) & (F.col("__b") == b)
         in_edge = cond if in_edge is None else (in_edge | cond)
     last = {}
@@ -215,7 +219,7 @@ def stratified_holdout(
         order = Window.partitionBy("__s").orderBy("__h", *keys)
         ranked = tagged.filter(in_edge).withColumn("__r", F.row_number().over(order))
         cond = None
-        for s, (_, k) in edge.items():
+        for s, (_, k) in split.items():
             c = (F.col("__s") == s) & (F.col("__r") == k)
             cond = c if cond is None else (cond | c)
         for r in ranked.filter(cond).select("__s", "__h", *keys).collect():
@@ -227,7 +231,9 @@ def stratified_holdout(
         if s not in edge:
             continue
         b, _ = edge[s]
-        in_s = (F.col("__b") < F.lit(b)) | ((F.col("__b") == F.lit(b)) & lex_at_most(row_key, last[s]))
+        in_s = F.col("__b") <= F.lit(b)
+        if s in last:
+            in_s = (F.col("__b") < F.lit(b)) | ((F.col("__b") == F.lit(b)) & lex_at_most(row_key, last[s]))
         held = F.when(F.col("__s") == s, in_s).otherwise(held)
     return tagged.withColumn("held", held).drop("__s", "__h", "__b")
 
