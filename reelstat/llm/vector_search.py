@@ -3,9 +3,10 @@
 Vectors get one more coordinate that brings them all to the same length, so
 the largest inner product is the smallest distance.  Each vector is filed under
 its nearest pivot by its distance to it, in blocks that form rings around the
-pivot.  A query knows from a small sample how good its k-th result is at least.
-It then visits rings from the nearest outwards and stops where the triangle
-inequality rules out a better result.
+pivot.  A query knows from its own ring and a small sample how good its k-th
+result is at least.  Rings stay where they are, in slices of neighbours; queries
+travel to the slices they can reach.  There they visit rings from the nearest
+outwards and stop where the triangle inequality rules out a better result.
 """
 
 from __future__ import annotations
@@ -25,8 +26,10 @@ PIVOTS = 64
 SAMPLE_ROWS = 4096
 RING_ROWS = 1024
 QUERY_ROWS = 256
-#: Rings that one search task visits for a block of queries.
-RINGS_PER_TASK = 64
+#: Neighbouring rings that lie in one slice, which a search task holds in memory.
+SLICE_RINGS = 16
+#: Blocks of queries that one search task takes to a slice; more get copies of the slice.
+SLICE_BLOCKS = 4096
 #: Slack for rounding in distances; a score that is one higher is nearer by far more.
 _SLACK = 1e-6
 
@@ -71,51 +74,51 @@ def _floats(raw: bytes, rows: int) -> np.ndarray:
     return np.frombuffer(raw, dtype=np.float64).reshape(rows, -1)
 
 
-def _search(k: int):
-    """Takes a block of queries and then its rings, nearest first; gives the best k of each query among them."""
+def _kth(scores: np.ndarray, k: int) -> np.ndarray:
+    """The k-th highest score of each row, or minus infinity."""
+    return np.partition(scores, -k, axis=1)[:, -k] if scores.shape[1] >= k else np.full(len(scores), -np.inf)
+
+
+def _visit(block: dict, rings: list[dict], k: int) -> pa.RecordBatch:
+    """The best k of each query of a block among the rings of a slice."""
+    queries = np.frombuffer(block["ids"], dtype=np.int64)
+    values, far = _floats(block["vectors"], len(queries)), _floats(block["pivots"], len(queries))
+    least = np.frombuffer(block["least"], dtype=np.float64).copy()
+    lengths = (values**2).sum(axis=1) + block["length2"]
+    best = [(np.empty(0, np.int64), np.empty(0))] * len(queries)
+    bounds = [np.maximum(np.maximum(far[:, r["pivot"]] - r["high"], r["low"] - far[:, r["pivot"]]), 0) for r in rings]
+    for n in np.argsort([bound.min() for bound in bounds], kind="stable"):
+        reach = np.sqrt(np.maximum(lengths - 2 * least, 0)) + _SLACK
+        open_ = np.flatnonzero(bounds[n] <= reach)
+        if not len(open_):
+            continue
+        ids = rings[n]["ids"]
+        for at, scores in zip(open_, values[open_] @ rings[n]["vectors"].T):
+            good = np.flatnonzero((scores >= least[at]) & (ids != queries[at]))
+            if len(good):
+                all_ids, all_scores = np.concatenate([best[at][0], ids[good]]), np.concatenate([best[at][1], scores[good]])
+                order = np.lexsort((all_ids, -all_scores))[:k]
+                best[at] = all_ids[order], all_scores[order]
+                if len(order) == k:
+                    least[at] = max(least[at], all_scores[order[-1]])
+    columns = [np.repeat(queries, [len(i) for i, _ in best]), *(np.concatenate(c) for c in zip(*best))]
+    return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], names=["query_id", "vec_id", "score"])
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group = None
-        queries: dict = {}
 
-        def found():
-            sizes = [len(i) for i in queries["best_ids"]]
-            columns = [np.repeat(queries["ids"], sizes), *(np.concatenate(queries[c]) for c in ("best_ids", "best_scores"))]
-            return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], names=["query_id", "vec_id", "score"])
+def _search(k: int):
+    """Takes the rings of a slice and then the blocks of queries that reach it."""
 
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        here, rings = None, []
         for batch in batches:
             for row in batch.to_pylist():
-                if (row["query_block"], row["slice"]) != group:
-                    if group:
-                        yield found()
-                    group = (row["query_block"], row["slice"])
-                    ids = np.frombuffer(row["ids"], dtype=np.int64)
-                    least = np.frombuffer(row["least"], dtype=np.float64)
-                    queries = {
-                        "ids": ids, "rows": _floats(row["vectors"], len(ids)), "far": _floats(row["pivots"], len(ids)), "least": least.copy(),
-                        "best_ids": [np.empty(0, np.int64)] * len(ids), "best_scores": [np.empty(0)] * len(ids),
-                    }
-                    lengths = (queries["rows"] ** 2).sum(axis=1) + row["length2"]
-                    continue
-                far = queries["far"][:, row["pivot"]]
-                bound = np.maximum(np.maximum(far - row["high"], row["low"] - far), 0)
-                reach = np.sqrt(np.maximum(lengths - 2 * queries["least"], 0)) + _SLACK
-                open_ = np.flatnonzero(bound <= reach)
-                if not len(open_):
+                if (row["slice"], row["share"]) != here:
+                    here, rings = (row["slice"], row["share"]), []
+                if row["query_block"] is not None:
+                    yield _visit(row, rings, k)
                     continue
                 ids = np.frombuffer(row["ids"], dtype=np.int64)
-                scores = queries["rows"][open_] @ _floats(row["vectors"], len(ids)).T
-                for at, own in zip(open_, scores):
-                    good = np.flatnonzero((own >= queries["least"][at]) & (ids != queries["ids"][at]))
-                    if len(good):
-                        all_ids = np.concatenate([queries["best_ids"][at], ids[good]])
-                        all_scores = np.concatenate([queries["best_scores"][at], own[good]])
-                        order = np.lexsort((all_ids, -all_scores))[:k]
-                        queries["best_ids"][at], queries["best_scores"][at] = all_ids[order], all_scores[order]
-                        if len(order) == k:
-                            queries["least"][at] = max(queries["least"][at], all_scores[order[-1]])
-        if group:
-            yield found()
+                rings.append({"pivot": row["pivot"], "low": row["low"], "high": row["high"], "ids": ids, "vectors": _floats(row["vectors"], len(ids))})
 
     return search
 
@@ -146,9 +149,10 @@ def top_k(vectors: DataFrame, is_query, k: int = 10) -> DataFrame:
                 far = shared.value.distances(shared.value.lifted(_matrix(batch.column("vector"))))
                 pivot = far.argmin(axis=1)
                 near = far[np.arange(len(far)), pivot]
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(pivot.astype(np.int32)), pa.array(near)], names=["vec_id", "vector", "pivot", "distance"])
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(pivot.astype(np.int32)), pa.array(near)], names=["vec_id", "vector", "asked", "pivot", "distance"])
 
     def rings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = 0
         for batch in batches:
             pivot = batch.column("pivot").to_numpy()
             cuts = np.flatnonzero(np.diff(pivot, prepend=-1))
@@ -157,52 +161,66 @@ def top_k(vectors: DataFrame, is_query, k: int = 10) -> DataFrame:
                 own = batch.slice(a, b - a)
                 near = own.column("distance").to_numpy()
                 ids = own.column("vec_id").to_numpy().tobytes()
-                values = [[int(pivot[a])], [near[0]], [near[-1]], [ids], [_matrix(own.column("vector")).tobytes()]]
-                yield pa.RecordBatch.from_arrays([pa.array(values[0], pa.int32()), *map(pa.array, values[1:])], names=["pivot", "low", "high", "ids", "vectors"])
+                asked = own.column("asked").to_numpy(zero_copy_only=False).astype(bool).tobytes()
+                values = [[near[0]], [near[-1]], [ids], [_matrix(own.column("vector")).tobytes()], [asked], [number // SLICE_RINGS]]
+                yield pa.RecordBatch.from_arrays([pa.array([int(pivot[a])], pa.int32()), *map(pa.array, values)], names=["pivot", "low", "high", "ids", "vectors", "asked", "slice"])
+                number += 1
 
     def query_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The queries of neighbouring rings, with the least score of their k-th result."""
         pivots = shared.value
+        waiting: list[tuple] = []
+
+        def block():
+            ids, values, least = (np.concatenate(c) for c in zip(*waiting))
+            waiting.clear()
+            scores = values @ pivots.sample.T
+            scores[ids[:, None] == pivots.sample_ids] = -np.inf
+            lifted = np.hstack([values, np.zeros((len(values), 1))])
+            columns = [[x.tobytes()] for x in (ids, values, pivots.distances(lifted), np.maximum(least, _kth(scores, k)))]
+            return pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array([pivots.length2])], names=["ids", "vectors", "pivots", "least", "length2"])
+
         for batch in batches:
-            for at in range(0, batch.num_rows, QUERY_ROWS):
-                own = batch.slice(at, QUERY_ROWS)
-                ids, values = own.column("vec_id").to_numpy(), _matrix(own.column("vector"))
-                scores = values @ pivots.sample.T
-                scores[ids[:, None] == pivots.sample_ids] = -np.inf
-                least = np.sort(scores, axis=1)[:, -k] if scores.shape[1] >= k else np.full(len(ids), -np.inf)
-                lifted = np.hstack([values, np.zeros((len(values), 1))])
-                columns = [[x.tobytes()] for x in (ids, values, pivots.distances(lifted), least)]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array([pivots.length2])], names=["ids", "vectors", "pivots", "least", "length2"])
-
-    filed = rows.mapInArrow(file_rows, "vec_id long, vector array<double>, pivot int, distance double")
-    filed = write_table(filed, f"{run}/filed")
+            for row in batch.to_pylist():
+                ids, asked = np.frombuffer(row["ids"], dtype=np.int64), np.flatnonzero(np.frombuffer(row["asked"], dtype=bool))
+                values = _floats(row["vectors"], len(ids))
+                for at in range(0, len(asked), QUERY_ROWS):
+                    own = asked[at : at + QUERY_ROWS]
+                    scores = values[own] @ values.T
+                    scores[np.arange(len(own)), own] = -np.inf
+                    waiting.append((ids[own], values[own], _kth(scores, k)))
+                    if sum(len(w[0]) for w in waiting) >= QUERY_ROWS:
+                        yield block()
+        if waiting:
+            yield block()
+
+    filed = rows.withColumn("asked", F.coalesce(is_query, F.lit(False)))
+    filed = write_table(filed.mapInArrow(file_rows, "vec_id long, vector array<double>, asked boolean, pivot int, distance double"), f"{run}/filed")
     ordered = filed.repartitionByRange("pivot", "distance", "vec_id").sortWithinPartitions("pivot", "distance", "vec_id")
-    ring = write_table(ordered.mapInArrow(rings, "pivot int, low double, high double, ids binary, vectors binary"), f"{run}/rings")
-    asked = filed.filter(is_query).repartitionByRange("pivot", "distance", "vec_id").sortWithinPartitions("pivot", "distance", "vec_id")
-    asked = asked.select("vec_id", "vector").mapInArrow(query_blocks, "ids binary, vectors binary, pivots binary, least binary, length2 double")
+    ring = ordered.mapInArrow(rings, "pivot int, low double, high double, ids binary, vectors binary, asked binary, slice long")
+    # Slices are numbered within a task; written, they keep their numbers if a task runs again.
+    ring = write_table(ring.withColumn("slice", F.struct(F.spark_partition_id().alias("task"), "slice")), f"{run}/rings")
+    asked = ring.select("ids", "vectors", "asked").mapInArrow(query_blocks, "ids binary, vectors binary, pivots binary, least binary, length2 double")
     asked = write_table(asked.withColumn("query_block", F.monotonically_increasing_id()), f"{run}/queries")
 
-    slices = -(-ring.count() // RINGS_PER_TASK)
+    shares = max(1, -(-asked.count() // SLICE_BLOCKS))
+    share = F.pmod(F.xxhash64("query_block"), F.lit(shares)).cast("int")
     reach = asked.select("query_block", "ids", "vectors", "pivots", "least", "length2").mapInArrow(
-        _reaches, "query_block long, pivot int, nearest double, farthest double, inner double, outer double"
-    )
-    ring = ring.withColumn("slice", F.pmod(F.xxhash64("pivot", "low", "ids"), F.lit(slices)).cast("int"))
-    visits = ring.join(reach, "pivot").filter("high >= inner and low <= outer")
-    visits = visits.select(
-        "query_block", "slice", F.greatest(F.lit(0.0), F.col("nearest") - F.col("high"), F.col("low") - F.col("farthest")).alias("order"),
-        "pivot", "low", "high", "ids", "vectors", F.lit(None).cast("binary").alias("pivots"), F.lit(None).cast("binary").alias("least"), F.lit(None).cast("double").alias("length2"),
-    )
-    heads = asked.select(
-        "query_block", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"), F.lit(-1.0).alias("order"),
-        *(F.lit(None).cast(t).alias(c) for c, t in (("pivot", "int"), ("low", "double"), ("high", "double"))), "ids", "vectors", "pivots", "least", "length2",
+        _reaches, "query_block long, pivot int, inner double, outer double"
     )
-    tasks = heads.unionByName(visits).repartition("query_block", "slice").sortWithinPartitions("query_block", "slice", "order")
+    spans = ring.groupBy("slice", "pivot").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    visits = reach.join(spans, "pivot").filter("high >= inner and low <= outer").select("query_block", "slice").distinct()
+    blocks = asked.join(visits, "query_block").withColumn("share", share)
+    held = ring.drop("asked").withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    tasks = held.unionByName(blocks, allowMissingColumns=True).repartition("slice", "share")
+    tasks = tasks.sortWithinPartitions("slice", "share", F.col("query_block").asc_nulls_first())
     found = tasks.mapInArrow(_search(k), "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def _reaches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per block of queries and pivot: how near and far the queries are, and the rings they reach."""
+    """Per block of queries and pivot: the distances between which the rings lie that its queries reach."""
     for batch in batches:
         for row in batch.to_pylist():
             far = _floats(row["pivots"], len(row["ids"]) // 8)
@@ -210,10 +228,10 @@ def _reaches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             least = np.frombuffer(row["least"], dtype=np.float64)
             reach = np.sqrt(np.maximum((values**2).sum(axis=1) + row["length2"] - 2 * least, 0))[:, None] + _SLACK
             n = far.shape[1]
-            columns = [far.min(axis=0), far.max(axis=0), (far - reach).min(axis=0), (far + reach).max(axis=0)]
+            columns = [(far - reach).min(axis=0), (far + reach).max(axis=0)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([row["query_block"]] * n, pa.int64()), pa.array(range(n), pa.int32()), *map(pa.array, columns)],
-                names=["query_block", "pivot", "nearest", "farthest", "inner", "outer"],
+                names=["query_block", "pivot", "inner", "outer"],
             )
 
 

@@ -28,7 +28,7 @@ def test_nearest_vectors_of_the_table(spark, sf01):
 
 def test_small_rings_and_many_ties(spark, monkeypatch):
     """A third of the vectors are equal; bounds and rings are small, so most of the search is pruned."""
-    for name, value in (("RING_ROWS", 16), ("SAMPLE_ROWS", 40), ("PIVOTS", 6), ("RINGS_PER_TASK", 5), ("QUERY_ROWS", 7)):
+    for name, value in (("RING_ROWS", 16), ("SAMPLE_ROWS", 40), ("PIVOTS", 6), ("SLICE_RINGS", 5), ("SLICE_BLOCKS", 4), ("QUERY_ROWS", 7)):
         monkeypatch.setattr(vector_search, name, value)
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(9, 5))
