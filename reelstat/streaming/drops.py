@@ -1,7 +1,9 @@
 """Streaming jobs over drops of raw rating lines landing in a folder.
 
 Drops land as Parquet files (drop_id, landed_at, line_no, line) in a landing
-folder; the file source picks them up oldest first, one drop per micro-batch.
+folder; the file source picks them up oldest first.  Drops that landed since
+the last micro-batch are taken in together, up to a number of bytes, so a
+backlog of many small drops doesn't cost a batch each.
 Progress lives in a checkpoint folder, so a stopped job restarts where it
 left off.  Every sink is idempotent per batch id (a batch re-run after a
 failure overwrites its own output), and every result is order-independent,
@@ -30,14 +32,16 @@ from reelstat.operators.merge import merge_latest
 from reelstat.sources.lines import parse_lines, quarantine_view, valid_view
 
 LANDED_SCHEMA = "drop_id bigint, landed_at timestamp, line_no int, line string"
+#: Bytes of landed files in a micro-batch; a larger drop is a batch of its own.
+BATCH_BYTES = 256 * 1024 * 1024
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_drops(spark: SparkSession, landing: str, drops_per_batch: int = 1) -> DataFrame:
-    """The landing folder as a stream, ``drops_per_batch`` files per micro-batch, oldest first."""
+def read_drops(spark: SparkSession, landing: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The landing folder as a stream, about ``batch_bytes`` of files per micro-batch, oldest first."""
     return (
         spark.readStream.schema(LANDED_SCHEMA)
-        .option("maxFilesPerTrigger", drops_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .option("latestFirst", "false")
         .parquet(landing)
     )

@@ -79,6 +79,16 @@ def test_stream_aggregates_match_batch(spark, scratch):
     assert {r["movie_id"]: r["n_lines"] for r in got_m.collect()}[10] == 5
 
 
+def test_a_backlog_of_small_drops_is_one_batch(spark, scratch):
+    _land(f"{scratch}/landing", [1, 2, 3])
+    drops.stream_rating_drops(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt")
+    assert [d for d in os.listdir(f"{scratch}/out/versions") if d.startswith("batch=")] == ["batch=0"]
+    parts = f"{scratch}/parts"
+    stream = drops.read_drops(spark, f"{scratch}/landing", batch_bytes=1).writeStream
+    drops.run_stream(stream.foreachBatch(lambda batch, i: batch.write.parquet(f"{parts}/batch={i}")), f"{scratch}/one-by-one")
+    assert len(os.listdir(parts)) == 3
+
+
 def test_lost_versions_are_an_error(spark, scratch):
     base = spark.createDataFrame([(1, 10, 3.0, 2000)], "user_id long, movie_id long, rating double, ts long")
     assert drops.merged_ratings(spark, base, f"{scratch}/out").count() == 1
