@@ -185,3 +185,11 @@ def test_joint_rounds_move_no_rating_rows(spark, scratch):
             if line.startswith("Exchange") and "ENSURE_REQUIREMENTS" in line:
                 source = next(l for l in lines[i + 1 :] if not l.startswith(("Project", "Filter")))
                 assert source.startswith(("HashAggregate", "FileScan"))
+
+
+def test_users_effects_move_no_movie_columns(spark, sf001):
+    job = RatingsJob(spark, sf001)
+    movie_columns = {"genres", "release_year", "tags"}
+    assert not movie_columns & set(job.base_ladder().train.columns)
+    assert movie_columns < set(job.regularized().train.columns)
+    assert job.regularized().residuals().count() == job.train().count()
