@@ -193,3 +193,27 @@ def test_users_effects_move_no_movie_columns(spark, sf001):
     assert not movie_columns & set(job.base_ladder().train.columns)
     assert movie_columns < set(job.regularized().train.columns)
     assert job.regularized().residuals().count() == job.train().count()
+
+
+def test_a_grid_shuffles_ratings_without_residuals_and_writes_none_after_the_last_key(spark, sf001, monkeypatch):
+    """With a limit between the sizes of both tables, movies are broadcast and users are not."""
+    job = RatingsJob(spark, sf001)
+    keys, grid = ["movie_id", "user_id", "review_week"], (4.0, 5.0)
+    want = run_ladder(job.train(), job.test(), keys, grid)
+    monkeypatch.setattr("reelstat.operators.effects.fits_broadcast", lambda table, rows: "user_id" not in table.columns)
+    written = []
+
+    def store(df, name):
+        written.append(name)
+        return job.store(df, name)
+
+    got = run_ladder(job.train(), job.test(), keys, grid, store=store, label="grid")
+    assert [name for name in written if "residuals" in name] == ["grid_residuals_1_user_id"]
+    scores = [[(r["stage"], r["lam"], r["rmse"], r["n_scored"]) for r in state.scores()] for state in (got, want)]
+    assert np.array(scores[0]) == pytest.approx(np.array(scores[1]), rel=1e-12)
+    residuals = [state.residuals(1).agg(F.sum("residual"), F.sum(F.abs("residual"))).first() for state in (got, want)]
+    assert tuple(residuals[0]) == pytest.approx(tuple(residuals[1]), rel=1e-9, abs=1e-6)
+
+    written.clear()
+    run_ladder(job.train(), job.test(), keys[:2], grid, store=store, label="grid")
+    assert not [name for name in written if "residuals" in name]
