@@ -20,7 +20,7 @@ def support_band(n: F.Column) -> F.Column:
 
 
 def effect_stability(
-    train: DataFrame, keys=("movie_id", "user_id"), lams=(0.0, 4.8), store=None, salt: str = "half"
+    train: DataFrame, keys=("movie_id", "user_id"), lams=(0.0, 4.8), store=None, salt: str = "half", store_by_user=None
 ) -> DataFrame:
     """Agreement of effects fitted separately on two hashed halves of ``train``.
 
@@ -37,9 +37,9 @@ def effect_stability(
     halves = []
     for name, flag in (("a", half_flag(salt)), ("b", ~half_flag(salt))):
         rows = train.filter(flag)
-        state = start_ladder(rows, rows.filter(F.lit(False)), lams, list(keys), store, f"half_{name}")
+        state = start_ladder(rows, rows.filter(F.lit(False)), lams, list(keys), store, f"half_{name}", store_by_user=store_by_user)
         for key in keys:
-            state = state.add(key)
+            state = state.add(key, last=key == keys[-1])
         halves.append(state)
     out = None
     for s, key in enumerate(keys):
