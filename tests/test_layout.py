@@ -15,6 +15,7 @@ from reelstat.plans.context import RatingsJob
 #: Jobs whose ladders write and shuffle no rating for the users' effects.
 IN_PLACE = [
     (queries, "mean_vs_regularized"),
+    (queries, "hour_effects"),
 ]
 
 
