@@ -16,6 +16,7 @@ from reelstat.plans.context import RatingsJob
 IN_PLACE = [
     (queries, "mean_vs_regularized"),
     (queries, "hour_effects"),
+    (queries, "week_effects"),
 ]
 
 
