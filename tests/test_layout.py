@@ -17,6 +17,7 @@ IN_PLACE = [
     (queries, "mean_vs_regularized"),
     (queries, "hour_effects"),
     (queries, "week_effects"),
+    (queries, "effect_histograms"),
 ]
 
 
