@@ -19,6 +19,7 @@ IN_PLACE = [
     (queries, "week_effects"),
     (queries, "effect_histograms"),
     (queries, "sweep_combo"),
+    (queries, "sweep_tag"),
 ]
 
 
