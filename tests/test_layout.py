@@ -18,6 +18,7 @@ IN_PLACE = [
     (queries, "hour_effects"),
     (queries, "week_effects"),
     (queries, "effect_histograms"),
+    (queries, "sweep_movie_user"),
     (queries, "sweep_combo"),
     (queries, "sweep_tag"),
 ]
