@@ -21,6 +21,7 @@ IN_PLACE = [
     (queries, "sweep_movie_user"),
     (queries, "sweep_combo"),
     (queries, "sweep_tag"),
+    (queries, "tag_effects_shrunken"),
 ]
 
 
