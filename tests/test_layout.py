@@ -22,6 +22,7 @@ IN_PLACE = [
     (queries, "sweep_combo"),
     (queries, "sweep_tag"),
     (queries, "tag_effects_shrunken"),
+    (queries, "user_tag_affinity"),
 ]
 
 
