@@ -23,6 +23,7 @@ IN_PLACE = [
     (queries, "sweep_tag"),
     (queries, "tag_effects_shrunken"),
     (queries, "user_tag_affinity"),
+    (queries, "effect_stability"),
 ]
 
 
