@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelstat.operators import splits
 from reelstat.operators.effects import run_ladder
 from reelstat.operators.persist import lookup
-from reelstat.plans import context, factor_jobs, queries
+from reelstat.plans import context, factor_jobs, judgement_jobs, queries
 from reelstat.plans.context import RatingsJob
 
 #: Jobs whose ladders write and shuffle no rating for the users' effects.
@@ -25,6 +25,7 @@ IN_PLACE = [
     (queries, "user_tag_affinity"),
     (queries, "effect_stability"),
     (factor_jobs, "read_triplets"),
+    (judgement_jobs, "smooth_time_effect"),
 ]
 
 
