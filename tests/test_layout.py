@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelstat.operators import splits
-from reelstat.operators.effects import run_ladder
+from reelstat.operators.effects import run_ladder, start_ladder
 from reelstat.operators.persist import lookup
 from reelstat.plans import context, factor_jobs, judgement_jobs, queries
 from reelstat.plans.context import RatingsJob
@@ -58,6 +58,26 @@ def test_effects_are_the_same_for_any_layout(spark, sf001, many_users):
     assert np.array(values[0]) == pytest.approx(np.array(values[1]), rel=1e-12)
 
 
+def test_a_rating_is_written_without_the_residuals_of_a_grid(spark, sf001, monkeypatch):
+    """Also where the movies are too many to broadcast their effects."""
+    monkeypatch.setattr("reelstat.operators.persist.fits_broadcast", lambda table, rows=None: False)
+    monkeypatch.setattr("reelstat.operators.effects.fits_broadcast", lambda table, rows=None: False)
+    job = RatingsJob(spark, sf001)
+    written, scores = {}, []
+
+    def store(df, name):
+        written[name] = df.columns
+        return job.store_by_user(df, name)
+
+    for grid in ((4.0, 5.0, 6.0), (4.0,), (5.0,), (6.0,)):
+        state = start_ladder(job.rows("train"), job.rows("test"), grid, ["movie_id", "user_id"], job.store, f"grid{len(scores)}", store_by_user=store)
+        scores.append({(r["stage"], r["lam"]): (r["rmse"], r["n_scored"]) for r in state.add("movie_id").add("user_id").scores()})
+    assert set(written["grid0_residuals_0_movie_id"]) == {"rating", "movie_id", "user_id", "own_n", "own_sum"}
+    single = scores[1] | scores[2] | scores[3]
+    assert scores[0].keys() == single.keys()
+    assert all(scores[0][k] == pytest.approx(single[k], rel=1e-12) for k in single)
+
+
 def test_rows_without_a_user_find_their_effect(spark, sf001, many_users):
     job = RatingsJob(spark, sf001)
     rows = spark.createDataFrame([(None, 1), (7, 2), (8, 3)], "user_id long, x int")
