@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelstat.operators import splits
+from reelstat.operators.slope_one import slope_one
 from reelstat.operators.effects import run_ladder, start_ladder
 from reelstat.operators.persist import lookup
-from reelstat.plans import context, factor_jobs, judgement_jobs, queries
+from reelstat.plans import context, factor_jobs, forecast_jobs, judgement_jobs, queries
 from reelstat.plans.context import RatingsJob
 
 #: Jobs whose ladders write and shuffle no rating for the users' effects.
@@ -98,3 +99,26 @@ def test_no_residual_of_a_rating_is_written_for_many_users(spark, sf001, many_us
     assert any("_effects_1_user_id" in table for table in written)
     assert not [table for table in written if "_residuals_" in table or table.startswith("enriched")]
     context.refresh(spark, sf001)
+
+
+def test_differences_of_movies_are_shuffled_once(spark):
+    """By their pair of movies, as the rows that ask for them are, and nothing else is."""
+    conf = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(conf)
+    spark.conf.set(conf, "-1")
+    try:
+        rows = spark.createDataFrame([(u, m, float(u % 3 + m % 2)) for u in range(9) for m in range(4)], "user_id long, movie_id long, rating double")
+        keys = exchanges(slope_one(rows.filter("user_id != movie_id"), rows.filter("user_id = movie_id")))
+    finally:
+        spark.conf.set(conf, usual)
+    assert len([k for k in keys if k.startswith("low#") and "high#" in k]) == 2
+
+
+def test_differences_of_movies_are_not_written(spark, sf001, monkeypatch):
+    written = []
+    path = RatingsJob.path
+    monkeypatch.setattr(RatingsJob, "path", lambda job, table: written.append(table) or path(job, table))
+    context.refresh(spark, sf001)
+    assert forecast_jobs.slope_one(spark, sf001).count()
+    assert "slope_predictions" in written and "movie_differences" not in written
+    context.refresh(spark, sf001)
