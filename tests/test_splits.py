@@ -90,3 +90,20 @@ def test_cold_start_share_matches_the_splits(spark, sf01):
     nested = {r["split"]: r["count"] for r in job.nested().groupBy("split").count().collect()}
     assert got["validation"]["held_rows"] - got["validation"]["returned_rows"] == nested["validation"]
     assert got["test"]["held_rows"] - got["test"]["returned_rows"] == nested["test"]
+
+
+def test_holdout_counts_stay_small_whatever_the_number_of_ratings(spark):
+    df = spark.range(60_000).select(F.col("id").alias("user_id"), (F.col("id") % 7).alias("movie_id"), F.lit(3.0).alias("rating"))
+    counts = []
+
+    def store(frame, name):
+        counts.append(frame.count())
+        return frame
+
+    held = splits.stratified_holdout(df, "rating", 0.1, 42, store=store)
+    smallest = df.withColumn("h", F.xxhash64(F.lit(42), "user_id", "movie_id"))
+    order = F.when(F.col("h") >= 0, 0).otherwise(1)
+    want = smallest.orderBy(order, "h").limit(6_000).select("user_id")
+    got = held.filter("held").select("user_id")
+    assert got.count() == 6_000 and got.exceptAll(want).count() == 0
+    assert counts[0] <= 2**14
