@@ -107,3 +107,20 @@ def test_holdout_counts_stay_small_whatever_the_number_of_ratings(spark):
     got = held.filter("held").select("user_id")
     assert got.count() == 6_000 and got.exceptAll(want).count() == 0
     assert counts[0] <= 2**14
+
+
+def test_cold_start_shares_search_the_ratings_once(spark):
+    rows = [(1, 1, False), (1, 2, True), (2, 1, True), (3, 1, False), (3, 3, False), (1, 3, True)]
+    df = spark.createDataFrame(rows, "user_id long, movie_id long, held boolean")
+    written = {}
+
+    def store(frame, name):
+        written[name] = frame.collect()
+        return spark.createDataFrame(written[name], frame.schema)
+
+    got = splits.cold_start_share(df, "hash", store=store)
+    assert {name: len(found) for name, found in written.items()} == {"unseen_hash": 3}
+    assert "held#" not in got._jdf.queryExecution().optimizedPlan().toString()
+    row = got.first()
+    assert (row["held_rows"], row["returned_rows"], row["held_users"], row["returned_users"]) == (3, 2, 2, 1)
+    assert (row["held_movies"], row["returned_movies"]) == (3, 1)
