@@ -97,6 +97,7 @@ def test_holdout_counts_stay_small_whatever_the_number_of_ratings(spark):
     counts = []
 
     def store(frame, name):
+        frame = frame.localCheckpoint()
         counts.append(frame.count())
         return frame
 
@@ -124,3 +125,17 @@ def test_cold_start_shares_search_the_ratings_once(spark):
     row = got.first()
     assert (row["held_rows"], row["returned_rows"], row["held_users"], row["returned_users"]) == (3, 2, 2, 1)
     assert (row["held_movies"], row["returned_movies"]) == (3, 1)
+
+
+def test_both_levels_of_a_nested_holdout_count_few_hash_ranges(spark):
+    df = spark.range(40_000).select((F.col("id") % 400).alias("user_id"), F.expr("id div 400").alias("movie_id"), F.lit(3.0).alias("rating"))
+    counts = {}
+
+    def store(frame, name):
+        frame = frame.localCheckpoint()
+        counts.setdefault(name, []).append(frame.count())
+        return frame
+
+    parts = {r["split"]: r["count"] for r in splits.nested_holdout(df, store=store).groupBy("split").count().collect()}
+    assert parts == {"validation": 4_000, "test": 7_200, "train": 28_800}
+    assert len(counts["holdout_buckets"]) == 2 and max(counts["holdout_buckets"]) <= 2**14
